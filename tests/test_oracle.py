@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same, duckdb_connection
-from tracelens.operators import capacity, hotspots, scheduling, usage, workload
+from tracelens.operators import capacity, constraints, hotspots, lifecycle, quality, scheduling, usage, workload
 from tracelens.plans import jobs
 
 CASES = {
@@ -66,6 +66,14 @@ CASES = {
                                        hotspots.HOT_MACHINE_EVENT_DISTRIBUTION_SQL),
     "hot_machine_event_histogram": (jobs.hot_machine_event_histogram, hotspots.HOT_MACHINE_EVENT_HISTOGRAM_SQL),
     "load_peaks_vs_evictions": (jobs.load_peaks_vs_evictions, hotspots.LOAD_PEAKS_VS_EVICTIONS_SQL),
+    "job_durations": (jobs.job_durations, lifecycle.JOB_DURATIONS_SQL),
+    "task_wait_times": (jobs.task_wait_times, lifecycle.TASK_WAIT_TIMES_SQL),
+    "task_attempt_outcomes": (jobs.task_attempt_outcomes, lifecycle.TASK_ATTEMPT_OUTCOMES_SQL),
+    "mandatory_field_nulls": (jobs.mandatory_field_nulls, quality.MANDATORY_FIELD_NULLS_SQL),
+    "duplicate_row_report": (jobs.duplicate_row_report, quality.DUPLICATE_ROW_REPORT_SQL),
+    "out_of_domain_codes": (jobs.out_of_domain_codes, quality.OUT_OF_DOMAIN_CODES_SQL),
+    "constraint_attribute_frequency": (jobs.constraint_attribute_frequency,
+                                       constraints.CONSTRAINT_ATTRIBUTE_FREQUENCY_SQL),
 }
 
 ORDERED = {"sorted_slot_pairs": (jobs.sorted_slot_pairs, usage.SORTED_SLOT_PAIRS_SQL)}

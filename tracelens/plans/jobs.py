@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelens.operators import capacity, hotspots, scheduling, usage, workload
+from tracelens.operators import (
+    capacity, constraints, hotspots, lifecycle, models, quality, scheduling, usage, workload,
+)
 from tracelens.sources import tables
+from tracelens.sources.schemas import SCHEMAS
 
 
 def _me(spark, root):
@@ -29,6 +32,10 @@ def _tu(spark, root):
     return tables.task_usage(spark, root)
 
 
+def _all(spark, root):
+    return {name: tables.read_table(spark, root, name) for name in SCHEMAS}
+
+
 # Capacity (machine events).
 def cpu_capacity_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Event rows per standard CPU capacity level."""
@@ -307,3 +314,68 @@ def hot_machine_event_histogram(spark: SparkSession, root: str) -> DataFrame:
 def load_peaks_vs_evictions(spark: SparkSession, root: str) -> DataFrame:
     """CPU load beside evictions per machine and five-minute bucket."""
     return hotspots.load_peaks_vs_evictions(_te(spark, root), _tu(spark, root))
+
+
+# Life cycles and current state.
+def job_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Submission-to-end duration per job."""
+    return lifecycle.job_durations(_je(spark, root))
+
+
+def task_wait_times(spark: SparkSession, root: str) -> DataFrame:
+    """First submission to first scheduling per task."""
+    return lifecycle.task_wait_times(_te(spark, root))
+
+
+def task_attempt_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Life-cycle event counts per task."""
+    return lifecycle.task_attempt_outcomes(_te(spark, root))
+
+
+# Data quality.
+def mandatory_field_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of mandatory columns."""
+    return quality.mandatory_field_nulls(_all(spark, root))
+
+
+def duplicate_row_report(spark: SparkSession, root: str) -> DataFrame:
+    """Exact repeated rows per table."""
+    return quality.duplicate_row_report(_all(spark, root))
+
+
+def out_of_domain_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Coded values outside their declared domains."""
+    return quality.out_of_domain_codes(_all(spark, root))
+
+
+# Placement constraints and machine attributes.
+def constraint_attribute_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks, jobs and rows per constrained attribute and operator."""
+    return constraints.constraint_attribute_frequency(tables.task_constraints(spark, root))
+
+
+def constrained_task_candidate_machines(spark: SparkSession, root: str) -> DataFrame:
+    """Machines satisfying each constrained task's constraints."""
+    return constraints.constrained_task_candidate_machines(
+        tables.task_constraints(spark, root), tables.machine_attributes(spark, root))
+
+
+def machine_attribute_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Current attribute values per machine, computed from all changes at once."""
+    return constraints.machine_attribute_snapshot(tables.machine_attributes(spark, root))
+
+
+def task_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Latest event per task, computed from all task events at once."""
+    return lifecycle.task_current_state(_te(spark, root))
+
+
+def machine_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """Service state and capacities per machine, computed from all events at once."""
+    return lifecycle.machine_current_state(_me(spark, root))
+
+
+# Models.
+def eviction_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fitted eviction probability of every task."""
+    return models.eviction_risk_model(_te(spark, root))

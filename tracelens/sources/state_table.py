@@ -1,0 +1,74 @@
+"""Keyed current-state tables kept up to date by merging batches.
+
+Spark's built-in file sources have no MERGE, so a state table is a series
+of immutable Parquet snapshots, ``<path>/version=<n>-<attempt>``. An
+upsert reads the latest committed snapshot, unions it with the batch's
+partial states, reduces by key with an associative merge and writes the
+next version into a fresh attempt folder. Spark's job commit writes
+``_SUCCESS`` last, so readers take the newest version that has it; a
+crashed upsert leaves an uncommitted folder that is never read and never
+overwritten. Passing the micro-batch id as the version makes an upsert
+idempotent: a version that already committed is not written again.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+Merge = Callable[[DataFrame], DataFrame]
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """Committed versions under ``path``: version number -> snapshot folder."""
+    fs, hpath, jvm = _fs(spark, path)
+    if not fs.exists(hpath):
+        return {}
+    out = {}
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                number = int(name.split("=", 1)[1].split("-", 1)[0])
+                out.setdefault(number, status.getPath().toString())
+    return out
+
+
+@dataclass(frozen=True)
+class StateTable:
+    """A keyed state table at ``path`` whose rows merge with ``merge``."""
+
+    path: str
+    merge: Merge
+
+    def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
+        versions = [v for v in committed_versions(spark, self.path) if before is None or v < before]
+        return max(versions) if versions else None
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The newest committed snapshot (older than ``before`` if given)."""
+        committed = committed_versions(spark, self.path)
+        versions = [v for v in committed if before is None or v < before]
+        return spark.read.parquet(committed[max(versions)]) if versions else None
+
+    def upsert(self, spark: SparkSession, partials: DataFrame, version: int | None = None) -> int:
+        """Merge a batch of partial states into the table; returns the new version."""
+        committed = committed_versions(spark, self.path)
+        if version is None:
+            version = max(committed) + 1 if committed else 0
+        elif version in committed:
+            return version
+        previous = self.read(spark, before=version)
+        combined = partials if previous is None else previous.unionByName(partials)
+        target = f"{self.path.rstrip('/')}/version={version:012d}-{uuid.uuid4().hex[:8]}"
+        self.merge(combined).write.parquet(target)
+        return version
