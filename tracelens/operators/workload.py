@@ -58,8 +58,12 @@ def machines_per_job(te: DataFrame) -> DataFrame:
                           (F.col("n_machines") == 1).alias("single_machine"))
 
 
-def approx_distinct_machines_per_job(te: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct machines per job (fixed-size state)."""
+def approx_distinct_machines_per_job(te: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimate of distinct machines per job.
+
+    Each job holds a fixed 2^12-register sketch (about 3 KB at rsd 0.02)
+    however many machines it touched, and sketches merge on the map side.
+    """
     return te.groupBy("job_id").agg(F.approx_count_distinct("machine_id", rsd).cast("long").alias("n_machines"))
 
 
