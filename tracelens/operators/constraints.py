@@ -55,59 +55,97 @@ def _as_int(x: F.Column) -> F.Column:
 
 
 def _satisfied(c: F.Column, profile: F.Column) -> F.Column:
-    """Whether one constraint ``c`` holds on a machine profile.
+    """Whether one normalised constraint ``c`` holds on a machine profile.
 
-    ``profile`` is the machine's array of (attribute_name, attribute_value)
-    restricted to the constraint set's attributes. Equal with a blank value
-    means the attribute must be absent; not equal with a blank value means
-    it must be present. Less and greater than compare integer values and
+    ``profile`` holds the machine's value classes for the constraint set's
+    attributes (an attribute it lacks has no entry). Equal with a blank
+    value means the attribute must be absent; not equal with a blank value
+    means it must be present. Less and greater than compare integers and
     fail when the machine lacks the attribute or either side is not an
-    integer.
+    integer; they read the value's rank among the attribute's thresholds.
     """
     found = F.filter(profile, lambda p: p["attribute_name"] == c["attribute_name"])
     present = F.size(found) > 0
-    value = F.element_at(found, 1)["attribute_value"]
+    entry = F.element_at(found, 1)
     want = c["attribute_value"]
     op = c["comparison_operator"]
-    return (F.when(op == 0, F.when(want.isNull(), ~present).otherwise(present & (F.coalesce(value == want, F.lit(False)))))
-            .when(op == 1, F.when(want.isNull(), present).otherwise(~present | ~F.coalesce(value == want, F.lit(False))))
-            .when(op == 2, F.coalesce(present & (_as_int(value) < _as_int(want)), F.lit(False)))
-            .when(op == 3, F.coalesce(present & (_as_int(value) > _as_int(want)), F.lit(False)))
+    equal = present & F.coalesce(entry["eq_key"] == want, F.lit(False))
+    return (F.when(op == 0, F.when(want.isNull(), ~present).otherwise(equal))
+            .when(op == 1, F.when(want.isNull(), present).otherwise(~equal))
+            .when(op == 2, F.coalesce(present & (c["t_idx"] >= entry["le"]), F.lit(False)))
+            .when(op == 3, F.coalesce(present & (c["t_idx"] < entry["lt"]), F.lit(False)))
             .otherwise(F.lit(False)))
 
 
 def constrained_task_candidate_machines(tc: DataFrame, ma: DataFrame) -> DataFrame:
     """Per constrained task: machines whose current attributes satisfy all its constraints.
 
-    Never pairs tasks with machines. Tasks with the same constraint set
-    share one signature; machines are reduced, per set of attributes a
-    signature refers to, to distinct profiles with a machine count. Each
-    signature is checked against the profiles of its attribute set and the
-    matching counts summed. Machines are those present in the attribute
-    table; one lacking every attribute of a set has the empty profile.
+    Never pairs tasks with machines. A machine's value of an attribute
+    matters only through the constants constraints compare it with, so it
+    is first reduced to a class: the constant it equals (if any), and for
+    integers its rank among the attribute's less/greater-than thresholds.
+    Machines with equal classes on every constrained attribute form one
+    profile with a machine count; tasks with the same constraint set share
+    one signature. Each signature is checked against the profiles projected
+    onto its own attributes (equi-joins on attribute name and attribute
+    set), and the counts of the profiles that pass are summed. Work grows
+    with the number of distinct constraint sets and machine classes, not
+    with machines times tasks. Machines are those in the attribute table;
+    one lacking every attribute of a set has the empty projection.
     """
-    constraint = F.struct("attribute_name", "comparison_operator", "attribute_value")
-    per_task = tc.groupBy(*TASK_KEY).agg(F.array_sort(F.collect_set(constraint)).alias("sig"))
+    distinct_constraints = tc.select("attribute_name", "comparison_operator", "attribute_value").distinct()
+    thresholds = (distinct_constraints.where(F.col("comparison_operator").isin(2, 3))
+                  .select("attribute_name", _as_int(F.col("attribute_value")).alias("t")).where(F.col("t").isNotNull())
+                  .groupBy("attribute_name").agg(F.array_sort(F.collect_set("t")).alias("ts")))
+    constants = (distinct_constraints.where(F.col("comparison_operator").isin(0, 1)
+                                            & F.col("attribute_value").isNotNull())
+                 .select("attribute_name", "attribute_value", F.lit(True).alias("is_constant")).distinct())
+
+    # Normalised constraint sets per task.
+    t = _as_int(F.col("attribute_value"))
+    normalised = tc.join(thresholds, "attribute_name", "left").select(
+        *TASK_KEY, F.struct(
+            "attribute_name", "comparison_operator", "attribute_value",
+            F.when(F.col("comparison_operator").isin(2, 3) & t.isNotNull(),
+                   F.size(F.filter("ts", lambda x: x < t))).alias("t_idx")).alias("c"))
+    per_task = normalised.groupBy(*TASK_KEY).agg(F.array_sort(F.collect_set("c")).alias("sig"))
     sigs = per_task.select("sig").distinct().select(
         "sig", F.array_sort(F.array_distinct(F.transform("sig", lambda c: c["attribute_name"]))).alias("attrs"))
     attr_sets = sigs.select("attrs").distinct()
 
-    snapshot = machine_attribute_snapshot(ma).select("machine_id", "attribute_name", "attribute_value")
+    # Machine value classes on the constrained attributes, then profiles.
+    snapshot = (machine_attribute_snapshot(ma)
+                .join(distinct_constraints.select("attribute_name").distinct(), "attribute_name", "left_semi"))
+    v = _as_int(F.col("attribute_value"))
+    classes = (snapshot.join(constants, ["attribute_name", "attribute_value"], "left")
+               .join(thresholds, "attribute_name", "left")
+               .select("machine_id", F.struct(
+                   "attribute_name",
+                   F.when(F.col("is_constant"), F.col("attribute_value")).alias("eq_key"),
+                   F.when(v.isNotNull(), F.size(F.filter("ts", lambda x: x < v))).alias("lt"),
+                   F.when(v.isNotNull(), F.size(F.filter("ts", lambda x: x <= v))).alias("le")).alias("e")))
+    # A profile is keyed by a SHA-256 digest of its entries, so the rows
+    # fanned out per attribute set stay small however many attributes a
+    # machine has.
+    per_machine = classes.groupBy("machine_id").agg(F.array_sort(F.collect_list("e")).alias("profile"))
+    profiles = (per_machine.select(F.sha2(F.to_json("profile"), 256).alias("pid"), "profile")
+                .groupBy("pid").agg(F.first("profile").alias("profile"), F.count(F.lit(1)).alias("n_machines")))
+
     set_members = attr_sets.select("attrs", F.explode("attrs").alias("attribute_name"))
-    profiles = (set_members.join(snapshot, "attribute_name")
-                .groupBy("attrs", "machine_id")
-                .agg(F.array_sort(F.collect_list(F.struct("attribute_name", "attribute_value"))).alias("profile"))
-                .groupBy("attrs", "profile").agg(F.count(F.lit(1)).alias("n_machines")))
+    entries = profiles.select("pid", "n_machines", F.explode("profile").alias("e")).select(
+        "pid", "n_machines", F.col("e.attribute_name").alias("attribute_name"), "e")
+    projected = (set_members.join(entries, "attribute_name")
+                 .groupBy("attrs", "pid", "n_machines").agg(F.array_sort(F.collect_list("e")).alias("projection"))
+                 .groupBy("attrs", "projection").agg(F.sum("n_machines").alias("n_machines")))
     n_all = ma.select("machine_id").distinct().agg(F.count(F.lit(1)).alias("n_all"))
-    covered = profiles.groupBy("attrs").agg(F.sum("n_machines").alias("n_covered"))
-    empty_profiles = (attr_sets.join(covered, "attrs", "left").join(F.broadcast(n_all), how="cross")
-                      .select("attrs", F.array().cast(profiles.schema["profile"].dataType).alias("profile"),
-                              (F.col("n_all") - F.coalesce("n_covered", F.lit(0))).alias("n_machines"))
-                      .where(F.col("n_machines") > 0))
-    all_profiles = profiles.unionByName(empty_profiles)
-
-    checked = sigs.join(all_profiles, "attrs").select(
-        "sig", "n_machines", F.forall("sig", lambda c: _satisfied(c, F.col("profile"))).alias("ok"))
+    covered = projected.groupBy("attrs").agg(F.sum("n_machines").alias("n_covered"))
+    empty = (attr_sets.join(covered, "attrs", "left").join(F.broadcast(n_all), how="cross")
+             .select("attrs", F.array().cast(projected.schema["projection"].dataType).alias("projection"),
+                     (F.col("n_all") - F.coalesce("n_covered", F.lit(0))).alias("n_machines"))
+             .where(F.col("n_machines") > 0))
+
+    checked = sigs.join(projected.unionByName(empty), "attrs").select(
+        "sig", "n_machines", F.forall("sig", lambda c: _satisfied(c, F.col("projection"))).alias("ok"))
     per_sig = checked.groupBy("sig").agg(F.sum(F.when(F.col("ok"), F.col("n_machines")).otherwise(0)).alias("n"))
     return (per_task.join(per_sig, "sig", "left")
             .select(*TASK_KEY, F.size("sig").alias("n_constraints"),
