@@ -57,9 +57,13 @@ OUTCOME_COLUMNS = (("n_submit", SUBMIT), ("n_schedule", SCHEDULE), ("n_evict", E
 
 
 def task_attempt_outcomes(te: DataFrame) -> DataFrame:
-    """Per task, distinct event times of each life-cycle event type."""
-    codes = [code for _, code in OUTCOME_COLUMNS]
-    distinct_events = te.where(F.col("event_type").isin(*codes)).select(*TASK_KEY, "event_type", "time_us").distinct()
+    """Per task, distinct event times of each life-cycle event type.
+
+    Every task gets a row, one whose only events are updates included,
+    with zero counts where a type is absent. Exact repeats collapse in the
+    distinct step, which combines them on the map side.
+    """
+    distinct_events = te.select(*TASK_KEY, "event_type", "time_us").distinct()
     return distinct_events.groupBy(*TASK_KEY).agg(*[
         F.count_if(F.col("event_type") == code).alias(name) for name, code in OUTCOME_COLUMNS])
 
@@ -146,7 +150,7 @@ SELECT job_id, task_index,
        count(DISTINCT CASE WHEN event_type = 4 THEN time_us END) AS n_finish,
        count(DISTINCT CASE WHEN event_type = 5 THEN time_us END) AS n_kill,
        count(DISTINCT CASE WHEN event_type = 6 THEN time_us END) AS n_lost
-FROM task_events WHERE event_type BETWEEN 0 AND 6 GROUP BY 1, 2
+FROM task_events GROUP BY 1, 2
 """
 
 TASK_CURRENT_STATE_SQL = """
