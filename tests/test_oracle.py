@@ -74,6 +74,9 @@ CASES = {
     "out_of_domain_codes": (jobs.out_of_domain_codes, quality.OUT_OF_DOMAIN_CODES_SQL),
     "constraint_attribute_frequency": (jobs.constraint_attribute_frequency,
                                        constraints.CONSTRAINT_ATTRIBUTE_FREQUENCY_SQL),
+    "capacity_timeline": (jobs.capacity_timeline, capacity.CAPACITY_TIMELINE_SQL),
+    "task_resubmissions_by_priority": (jobs.task_resubmissions_by_priority,
+                                       scheduling.TASK_RESUBMISSIONS_BY_PRIORITY_SQL),
 }
 
 ORDERED = {"sorted_slot_pairs": (jobs.sorted_slot_pairs, usage.SORTED_SLOT_PAIRS_SQL)}

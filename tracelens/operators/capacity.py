@@ -143,6 +143,43 @@ def downtime_capacity_loss(me: DataFrame, window_start_us: int = TRACE_WINDOW_ST
     )
 
 
+def capacity_timeline(me: DataFrame, window_start_us: int = TRACE_WINDOW_START_US,
+                      window_end_us: int = TRACE_WINDOW_END_US) -> DataFrame:
+    """Machines and capacity in service at the end of each trace hour with events.
+
+    Each machine event changes the machine's contribution (its latest known
+    capacity while in service after an ADD, nothing after a REMOVE); the
+    change is credited to the hour of the event, with times clamped to the
+    trace window. Per-hour sums of those changes are accumulated over the
+    hours, a table of at most one row per trace hour, so the running total
+    needs no large window. Hours without events carry the previous value.
+    """
+    t = F.least(F.greatest(F.col("time_us"), F.lit(window_start_us)), F.lit(window_end_us))
+    w = Window.partitionBy("machine_id").orderBy("t", "event_type", "cpus", "memory")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    state_code = F.when(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE), F.col("event_type"))
+    up = F.last(state_code, ignorenulls=True).over(running) == MACHINE_ADD
+    contrib = me.select("machine_id", "event_type", "cpus", "memory", t.alias("t")).select(
+        "machine_id", "t", "event_type", "cpus", "memory",
+        F.when(up, F.coalesce(F.last("cpus", ignorenulls=True).over(running), F.lit(0.0))).otherwise(0.0).alias("c"),
+        F.when(up, F.coalesce(F.last("memory", ignorenulls=True).over(running), F.lit(0.0))).otherwise(0.0).alias("m"),
+        F.when(up, F.lit(1)).otherwise(F.lit(0)).alias("u"))
+    # Same order as the running state, so each machine's changes telescope
+    # to its state after its last event.
+    deltas = contrib.select(
+        F.floor(F.col("t") / F.lit(3_600_000_000)).cast("long").alias("hour"),
+        (F.col("c") - F.coalesce(F.lag("c").over(w), F.lit(0.0))).alias("dc"),
+        (F.col("m") - F.coalesce(F.lag("m").over(w), F.lit(0.0))).alias("dm"),
+        (F.col("u") - F.coalesce(F.lag("u").over(w), F.lit(0))).alias("du"))
+    per_hour = deltas.groupBy("hour").agg(F.sum("dc").alias("dc"), F.sum("dm").alias("dm"),
+                                          F.sum("du").alias("du"), F.count(F.lit(1)).alias("n_events"))
+    upto = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_hour.select(
+        "hour", F.sum("du").over(upto).cast("long").alias("machines_in_service"),
+        F.sum("dc").over(upto).alias("cpu_in_service"), F.sum("dm").over(upto).alias("memory_in_service"),
+        "n_events")
+
+
 # DuckDB statements over views named after the trace tables, each stating
 # what the query of the same name returns.
 CPU_CAPACITY_DISTRIBUTION_SQL = """
@@ -181,6 +218,35 @@ SELECT total_cpu, removed_cpu,
 FROM s
 """
 
+CAPACITY_TIMELINE_SQL = """
+WITH e AS (
+  SELECT machine_id, event_type, cpus, memory, least(greatest(time_us, 600000000), 2506200000000) AS t
+  FROM machine_events),
+s AS (
+  SELECT machine_id, t,
+         last_value(CASE WHEN event_type IN (0, 1) THEN event_type END IGNORE NULLS) OVER w = 0 AS up,
+         last_value(cpus IGNORE NULLS) OVER w AS cpu_now, last_value(memory IGNORE NULLS) OVER w AS mem_now,
+         row_number() OVER w AS rn
+  FROM e WINDOW w AS (PARTITION BY machine_id ORDER BY t, event_type, cpus NULLS FIRST, memory NULLS FIRST
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+c AS (
+  SELECT machine_id, t, rn,
+         CASE WHEN up THEN coalesce(cpu_now, 0) ELSE 0 END AS c,
+         CASE WHEN up THEN coalesce(mem_now, 0) ELSE 0 END AS m,
+         CASE WHEN up THEN 1 ELSE 0 END AS u
+  FROM s),
+d AS (
+  SELECT CAST(floor(t / 3600000000) AS BIGINT) AS hour,
+         c - coalesce(lag(c) OVER (PARTITION BY machine_id ORDER BY rn), 0) AS dc,
+         m - coalesce(lag(m) OVER (PARTITION BY machine_id ORDER BY rn), 0) AS dm,
+         u - coalesce(lag(u) OVER (PARTITION BY machine_id ORDER BY rn), 0) AS du
+  FROM c),
+h AS (SELECT hour, sum(dc) AS dc, sum(dm) AS dm, sum(du) AS du, count(*) AS n_events FROM d GROUP BY hour)
+SELECT hour, CAST(sum(du) OVER (ORDER BY hour) AS BIGINT) AS machines_in_service,
+       sum(dc) OVER (ORDER BY hour) AS cpu_in_service, sum(dm) OVER (ORDER BY hour) AS memory_in_service, n_events
+FROM h
+"""
+
 DISTINCT_MACHINES_PER_CPU_CAPACITY_SQL = """
 WITH ranked AS (
   SELECT machine_id, cpus,

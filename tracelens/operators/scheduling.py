@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracelens.functions import modal_value
+from tracelens.operators.lifecycle import task_attempt_outcomes
 from tracelens.sources.schemas import EVICT
 
 LOW_PRIORITY_MAX = 3
@@ -102,6 +103,22 @@ def eviction_rate_by_priority(te: DataFrame) -> DataFrame:
                                (F.col("n_evicted") / F.col("n_tasks")).alias("eviction_rate"))
 
 
+def task_resubmissions_by_priority(te: DataFrame) -> DataFrame:
+    """Per modal task priority: how often tasks are submitted again.
+
+    Submissions, evictions and failures of a task are its distinct event
+    times of each type (as in the attempt outcomes). Both per-task tables
+    are aggregated on the task key, so their join needs no further shuffle.
+    """
+    per_task = task_attempt_outcomes(te).join(task_modal_priority(te), ["job_id", "task_index"])
+    return per_task.groupBy("priority").agg(
+        F.count(F.lit(1)).alias("n_tasks"),
+        F.avg("n_submit").alias("mean_submissions"),
+        F.avg((F.col("n_submit") > 1).cast("double")).alias("resubmitted_share"),
+        F.sum("n_evict").alias("n_evictions"),
+        F.sum("n_fail").alias("n_failures"))
+
+
 LOW_PRIORITY_EVENTS_SQL = "SELECT * FROM task_events WHERE priority <= 3"
 
 CLASS_DISTRIBUTION_SQL = "SELECT scheduling_class, count(*) AS n_events FROM task_events GROUP BY 1"
@@ -160,3 +177,17 @@ e AS (SELECT job_id, task_index, max(CASE WHEN event_type = 2 THEN 1 ELSE 0 END)
 SELECT priority, count(*) AS n_tasks, sum(ev) AS n_evicted, sum(ev) / count(*) AS eviction_rate
 FROM p JOIN e USING (job_id, task_index) GROUP BY priority
 """
+
+TASK_RESUBMISSIONS_BY_PRIORITY_SQL = f"""
+WITH o AS (
+  SELECT job_id, task_index,
+         count(DISTINCT CASE WHEN event_type = 0 THEN time_us END) AS n_submit,
+         count(DISTINCT CASE WHEN event_type = 2 THEN time_us END) AS n_evict,
+         count(DISTINCT CASE WHEN event_type = 3 THEN time_us END) AS n_fail
+  FROM task_events GROUP BY 1, 2),
+p AS ({TASK_MODAL_PRIORITY_SQL})
+SELECT priority, count(*) AS n_tasks, avg(n_submit) AS mean_submissions,
+       avg(CASE WHEN n_submit > 1 THEN 1.0 ELSE 0.0 END) AS resubmitted_share,
+       sum(n_evict) AS n_evictions, sum(n_fail) AS n_failures
+FROM o JOIN p USING (job_id, task_index) GROUP BY priority
+"""

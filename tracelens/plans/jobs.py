@@ -97,6 +97,11 @@ def downtime_capacity_loss(spark: SparkSession, root: str) -> DataFrame:
     return capacity.downtime_capacity_loss(_me(spark, root))
 
 
+def capacity_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Machines and capacity in service per trace hour."""
+    return capacity.capacity_timeline(_me(spark, root))
+
+
 # Job sizes (task events).
 def events_per_job(spark: SparkSession, root: str) -> DataFrame:
     """Task event rows per job."""
@@ -184,6 +189,11 @@ def eviction_rate_by_priority(spark: SparkSession, root: str) -> DataFrame:
     return scheduling.eviction_rate_by_priority(_te(spark, root))
 
 
+def task_resubmissions_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    """Submissions, evictions and failures of tasks per priority."""
+    return scheduling.task_resubmissions_by_priority(_te(spark, root))
+
+
 # Requested versus used CPU.
 def task_mean_cpu_request(spark: SparkSession, root: str) -> DataFrame:
     """Mean CPU request per task."""
