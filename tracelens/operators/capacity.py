@@ -119,7 +119,10 @@ def downtime_capacity_loss(me: DataFrame, window_start_us: int = TRACE_WINDOW_ST
     w = Window.partitionBy("machine_id").orderBy("t", "event_type", "cpus", "memory")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state_code = F.when(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE), F.col("event_type"))
-    intervals = me.select("machine_id", "event_type", "cpus", "memory", t.alias("t")).select(
+    # Exact repeats add only zero-length intervals: collapse them on the
+    # map side before the per-machine window sorts each machine's events.
+    events = me.select("machine_id", "event_type", "cpus", "memory", t.alias("t")).distinct()
+    intervals = events.select(
         "machine_id",
         F.last(state_code, ignorenulls=True).over(running).alias("state"),
         F.last("cpus", ignorenulls=True).over(running).alias("cpu_now"),
@@ -159,8 +162,12 @@ def capacity_timeline(me: DataFrame, window_start_us: int = TRACE_WINDOW_START_U
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state_code = F.when(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE), F.col("event_type"))
     up = F.last(state_code, ignorenulls=True).over(running) == MACHINE_ADD
-    contrib = me.select("machine_id", "event_type", "cpus", "memory", t.alias("t")).select(
-        "machine_id", "t", "event_type", "cpus", "memory",
+    # Exact repeats are collapsed with a count first, so a machine with very
+    # many repeated rows costs one row per distinct event in the window.
+    events = (me.select("machine_id", "event_type", "cpus", "memory", t.alias("t"))
+              .groupBy("machine_id", "event_type", "cpus", "memory", "t").agg(F.count(F.lit(1)).alias("n")))
+    contrib = events.select(
+        "machine_id", "t", "event_type", "cpus", "memory", "n",
         F.when(up, F.coalesce(F.last("cpus", ignorenulls=True).over(running), F.lit(0.0))).otherwise(0.0).alias("c"),
         F.when(up, F.coalesce(F.last("memory", ignorenulls=True).over(running), F.lit(0.0))).otherwise(0.0).alias("m"),
         F.when(up, F.lit(1)).otherwise(F.lit(0)).alias("u"))
@@ -170,9 +177,9 @@ def capacity_timeline(me: DataFrame, window_start_us: int = TRACE_WINDOW_START_U
         F.floor(F.col("t") / F.lit(3_600_000_000)).cast("long").alias("hour"),
         (F.col("c") - F.coalesce(F.lag("c").over(w), F.lit(0.0))).alias("dc"),
         (F.col("m") - F.coalesce(F.lag("m").over(w), F.lit(0.0))).alias("dm"),
-        (F.col("u") - F.coalesce(F.lag("u").over(w), F.lit(0))).alias("du"))
+        (F.col("u") - F.coalesce(F.lag("u").over(w), F.lit(0))).alias("du"), "n")
     per_hour = deltas.groupBy("hour").agg(F.sum("dc").alias("dc"), F.sum("dm").alias("dm"),
-                                          F.sum("du").alias("du"), F.count(F.lit(1)).alias("n_events"))
+                                          F.sum("du").alias("du"), F.sum("n").alias("n_events"))
     upto = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_hour.select(
         "hour", F.sum("du").over(upto).cast("long").alias("machines_in_service"),
