@@ -1,7 +1,7 @@
 """Job sizes: task event rows per job, distinct tasks and machines per job.
 
-"Job size" in the classic analysis is the number of task event rows of a
-job, repeats and resubmissions included; the distinct-task and
+"Job size" here is the number of task event rows of a job, repeats and
+resubmissions included; the distinct-task and
 distinct-machine operators answer the questions that measure stands in for.
 """
 

@@ -1,9 +1,9 @@
-"""The classic analysis scripts as two end-to-end reports.
+"""Two end-to-end trace reports.
 
-The main report answers questions 1-7 (capacity counts and sums, job
-sizes, class and priority mixes, slot request-usage pairs) plus the
-capacity-pair extension; the lab report answers the lab's question 7
-(sampled request versus usage), 8 (usage by priority) and 9 (events on the
+The main report covers questions 1-7 (capacity counts and sums, job sizes,
+class and priority mixes, slot request-usage pairs) plus the capacity-pair
+breakdown; the lab report covers question 7 as sampled per-task request
+versus usage, question 8 (usage by priority) and question 9 (events on the
 busiest machines). Each returns one long table -- ``question``,
 ``measure``, ``key``, ``value`` -- built as a single Spark plan, so shared
 scans and exchanges are planned together and nothing is collected.
@@ -35,7 +35,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def main_trace_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Questions 1-7 of the main script and the capacity-pair extension."""
+    """Questions 1-7 and the capacity-pair breakdown, as one long table."""
     me, je = tables.machine_events(spark, root), tables.job_events(spark, root)
     te, tu = tables.task_events(spark, root), tables.task_usage(spark, root)
     pairs = usage.slot_request_usage_pairs(te, tu)
@@ -61,7 +61,7 @@ def main_trace_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lab_trace_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Questions 7-9 of the lab script."""
+    """Questions 7-9 (per-task request sample, usage by priority, hot machines)."""
     te, tu = tables.task_events(spark, root), tables.task_usage(spark, root)
     return _union([
         _rows(usage.sample_request_vs_usage(te, tu), "q7_sampled_request_vs_usage",
