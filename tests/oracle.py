@@ -29,18 +29,20 @@ def _sort_key(row):
 
 
 def normalise(rows, places=6, ordered=False):
-    out = [tuple(_norm(v, places) for v in row) for row in rows]
-    return out if ordered else sorted(out, key=_sort_key)
+    """Rows paired with a rounded copy used only for ordering."""
+    out = [(tuple(_norm(v, places) for v in row), tuple(row)) for row in rows]
+    return out if ordered else sorted(out, key=lambda p: _sort_key(p[0]))
 
 
 def assert_same(spark_df, con, sql, places=6, ordered=False):
     got = normalise([tuple(r) for r in spark_df.collect()], places, ordered)
     want = normalise(con.execute(sql).fetchall(), places, ordered)
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    for g, w in zip(got, want):
+    for (_, g), (_, w) in zip(got, want):
         assert len(g) == len(w), f"width {g} vs {w}"
         for a, b in zip(g, w):
             if isinstance(a, float) and isinstance(b, (float, int)) and b is not None:
-                assert math.isclose(a, float(b), rel_tol=1e-9, abs_tol=10 ** -places), f"{g} != {w}"
+                # Sums in a different order differ only in the last bits.
+                assert math.isclose(a, float(b), rel_tol=1e-9, abs_tol=1e-12), f"{g} != {w}"
             else:
                 assert a == b, f"{g} != {w}"

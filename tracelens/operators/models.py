@@ -45,7 +45,7 @@ def _pipeline(reg_param: float) -> Pipeline:
     assembler = VectorAssembler(
         inputCols=["p_vec", "c_vec"] + [f"{r}_v" for r in REQUESTS] + [f"{r}_missing" for r in REQUESTS],
         outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=reg_param,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=25, regParam=reg_param,
                             standardization=True)
     return Pipeline(stages=[onehot, assembler, lr])
 
