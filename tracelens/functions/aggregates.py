@@ -15,17 +15,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+_INTEGRAL = {"tinyint", "smallint", "int"}
+_LOW32 = 1 << 32
+_INT_MAX = (1 << 31) - 1
+
+
+def pack_count_value(count: Column, value: Column) -> Column:
+    """A bigint ordering (count, -value): larger count first, then smaller value."""
+    return count * F.lit(_LOW32) + (F.lit(_INT_MAX) - value.cast("long"))
+
+
+def unpack_value(packed: Column, dtype) -> Column:
+    """The value stored by :func:`pack_count_value`."""
+    return (F.lit(_INT_MAX) - F.pmod(packed, F.lit(_LOW32))).cast(dtype)
+
+
 def modal_value(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
     """Most frequent non-NULL ``value`` per key, ties to the smallest value.
 
     Every distinct key gets a row; the value is NULL when all of the key's
-    values are NULL. Repeated rows count each time. Runs as two aggregations:
-    counts per (key, value), then the minimum of ``(-count, value)`` per key,
-    which picks the highest count and, among equal counts, the smallest
-    value (strings compare as strings, numbers as numbers).
+    values are NULL. Repeated rows count each time. Runs as two hash
+    aggregations: counts per (key, value), then the best (count, value)
+    pair per key -- the highest count and, among equal counts, the smallest
+    value.
+
+    For integer values the pair is packed into one bigint, count in the
+    high 32 bits and ``2^31 - 1 - value`` in the low 32, so the second
+    step is a plain ``max`` that Spark keeps in its code-generated hash
+    aggregate. One (key, value) pair may then hold up to 2^31 - 1 rows;
+    beyond that the ANSI overflow check stops the job rather than return a
+    wrong mode. Other types (strings) use the minimum of a
+    ``(-count, value)`` struct, which Spark aggregates by sorting.
     """
     alias = alias or value
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    if df.schema[value].dataType.simpleString() in _INTEGRAL:
+        packed = pack_count_value(F.col("_n"), F.col(value))
+        best = counts.groupBy(*keys).agg(F.max(F.when(F.col(value).isNotNull(), packed)).alias("_best"))
+        return best.select(*keys, unpack_value(F.col("_best"), df.schema[value].dataType).alias(alias))
     best = F.min(F.when(F.col(value).isNotNull(), F.struct((-F.col("_n")).alias("neg_n"), F.col(value).alias("v"))))
     return counts.groupBy(*keys).agg(best.alias("_best")).select(*keys, F.col("_best.v").alias(alias))
 

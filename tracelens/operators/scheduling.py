@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions import modal_value
+from tracelens.functions import modal_value, pack_count_value, unpack_value
 from tracelens.operators.lifecycle import task_attempt_outcomes
 from tracelens.sources.schemas import EVICT
 
@@ -88,16 +88,16 @@ def task_modal_priority(te: DataFrame) -> DataFrame:
 def eviction_rate_by_priority(te: DataFrame) -> DataFrame:
     """Share of tasks ever evicted, per modal task priority.
 
-    One pass: counts per (task, priority) carry an evicted flag, then a
-    per-task reduction keeps the modal priority and whether any row was an
-    eviction, then a per-priority count.
+    One scan: counts per (task, priority) carry an evicted flag; a
+    per-task hash aggregation keeps the modal priority (count and value
+    packed in one bigint) and whether any row was an eviction; then a
+    per-priority count.
     """
     per_value = te.groupBy("job_id", "task_index", "priority").agg(
         F.count(F.lit(1)).alias("_n"), F.max((F.col("event_type") == EVICT).cast("int")).alias("_ev"))
     per_task = per_value.groupBy("job_id", "task_index").agg(
-        F.min(F.struct((-F.col("_n")).alias("neg_n"), F.col("priority").alias("p"))).alias("_best"),
-        F.max("_ev").alias("evicted"))
-    per_priority = per_task.groupBy(F.col("_best.p").alias("priority")).agg(
+        F.max(pack_count_value(F.col("_n"), F.col("priority"))).alias("_best"), F.max("_ev").alias("evicted"))
+    per_priority = per_task.groupBy(unpack_value(F.col("_best"), "int").alias("priority")).agg(
         F.count(F.lit(1)).alias("n_tasks"), F.sum("evicted").cast("long").alias("n_evicted"))
     return per_priority.select("priority", "n_tasks", "n_evicted",
                                (F.col("n_evicted") / F.col("n_tasks")).alias("eviction_rate"))
