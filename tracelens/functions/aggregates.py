@@ -57,16 +57,6 @@ def modal_value(df: DataFrame, keys: Sequence[str], value: str, alias: str | Non
     return counts.groupBy(*keys).agg(best.alias("_best")).select(*keys, F.col("_best.v").alias(alias))
 
 
-def latest(*order: Column | str) -> Column:
-    """Aggregate that keeps the largest ``struct(*order)``.
-
-    Structs compare field by field and a NULL field sorts lowest, so
-    ``latest("time_us", "event_type")`` keeps the latest row, the largest
-    event code on time ties. Fields are read back with ``.getField``.
-    """
-    return F.max(F.struct(*order))
-
-
 def floor_div(col: Column | str, divisor: int) -> Column:
     """Exact integer floor division of a bigint column by a positive constant.
 

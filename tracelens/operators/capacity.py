@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tracelens.functions import floor_div
 from tracelens.sources.schemas import MACHINE_ADD, MACHINE_REMOVE
 
 STANDARD_CPU_LEVELS = (0.25, 0.5, 1.0)
@@ -174,7 +175,7 @@ def capacity_timeline(me: DataFrame, window_start_us: int = TRACE_WINDOW_START_U
     # Same order as the running state, so each machine's changes telescope
     # to its state after its last event.
     deltas = contrib.select(
-        F.floor(F.col("t") / F.lit(3_600_000_000)).cast("long").alias("hour"),
+        floor_div("t", 3_600_000_000).alias("hour"),
         (F.col("c") - F.coalesce(F.lag("c").over(w), F.lit(0.0))).alias("dc"),
         (F.col("m") - F.coalesce(F.lag("m").over(w), F.lit(0.0))).alias("dm"),
         (F.col("u") - F.coalesce(F.lag("u").over(w), F.lit(0))).alias("du"), "n")

@@ -11,7 +11,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracelens.sources import tables
 from tracelens.sources.csv_shards import read_loaded
 from tracelens.sources.incremental import run_incremental_load
 from tracelens.sources.schemas import SCHEMAS
@@ -85,7 +84,3 @@ def task_usage_incremental_load(spark: SparkSession, shard_glob: str, output_pat
     run_incremental_load(spark, shard_glob, "task_usage", output_path, checkpoint_path, max_files_per_trigger)
     return read_loaded(spark, output_path, "task_usage")
 
-
-def whole_table(spark: SparkSession, root: str, table: str) -> list[DataFrame]:
-    """A trace table as a single batch, for a first full build of a state table."""
-    return [tables.read_table(spark, root, table)]
