@@ -71,3 +71,13 @@ def test_task_state_summary_matches_batch(spark, data_dir, tmp_path):
     te = read_table(spark, f"{data_dir}/sf0.01", "task_events")
     out = stateful.upsert_batches(spark, te.randomSplit([1.0, 1.0], seed=1), TASK_STATE, str(tmp_path / "s"))
     assert _bag(out) == _bag(lifecycle.task_current_state(te))
+
+
+def test_rerun_with_pinned_versions_counts_once(spark, data_dir, tmp_path):
+    te = read_table(spark, f"{data_dir}/sf0.01", "task_events")
+    parts = te.randomSplit([1.0, 1.0, 1.0], seed=2)
+    path = str(tmp_path / "s")
+    # A first run that stopped after two batches, then a full rerun.
+    stateful.task_current_state(spark, parts[:2], path, first_version=0)
+    again = stateful.task_current_state(spark, parts, path, first_version=0)
+    assert _bag(again) == _bag(lifecycle.task_current_state(te))

@@ -21,27 +21,38 @@ from tracelens.streaming.summaries import (
 )
 
 
-def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], summary: Summary, state_path: str) -> DataFrame:
-    """Merge each batch into the state table in turn; return the current result."""
+def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], summary: Summary, state_path: str,
+                   first_version: int | None = None) -> DataFrame:
+    """Merge each batch into the state table in turn; return the current result.
+
+    With ``first_version``, batch ``i`` becomes version ``first_version + i``,
+    so re-running the same batches after a failure skips those already
+    committed instead of counting them twice. Without it, each batch is
+    appended after the newest committed version.
+    """
     table = StateTable(state_path, summary.merge)
-    for batch in batches:
-        table.upsert(spark, summary.partials(batch))
+    for i, batch in enumerate(batches):
+        version = None if first_version is None else first_version + i
+        table.upsert(spark, summary.partials(batch), version=version)
     return read_summary(spark, summary, state_path)
 
 
-def task_current_state(spark: SparkSession, batches: Iterable[DataFrame], state_path: str) -> DataFrame:
+def task_current_state(spark: SparkSession, batches: Iterable[DataFrame], state_path: str,
+                       first_version: int | None = None) -> DataFrame:
     """Upsert task event batches into the per-task current-state table."""
-    return upsert_batches(spark, batches, TASK_STATE, state_path)
+    return upsert_batches(spark, batches, TASK_STATE, state_path, first_version)
 
 
-def machine_current_state(spark: SparkSession, batches: Iterable[DataFrame], state_path: str) -> DataFrame:
+def machine_current_state(spark: SparkSession, batches: Iterable[DataFrame], state_path: str,
+                          first_version: int | None = None) -> DataFrame:
     """Upsert machine event batches into the per-machine current-state table."""
-    return upsert_batches(spark, batches, MACHINE_STATE, state_path)
+    return upsert_batches(spark, batches, MACHINE_STATE, state_path, first_version)
 
 
-def machine_attribute_snapshot(spark: SparkSession, batches: Iterable[DataFrame], state_path: str) -> DataFrame:
+def machine_attribute_snapshot(spark: SparkSession, batches: Iterable[DataFrame], state_path: str,
+                               first_version: int | None = None) -> DataFrame:
     """Upsert attribute changes into the (machine, attribute) snapshot table."""
-    return upsert_batches(spark, batches, ATTRIBUTE_SNAPSHOT, state_path)
+    return upsert_batches(spark, batches, ATTRIBUTE_SNAPSHOT, state_path, first_version)
 
 
 def _table_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None):
