@@ -15,7 +15,7 @@ from tracelens.sources.csv_shards import read_loaded
 from tracelens.sources.incremental import run_incremental_load
 from tracelens.sources.schemas import SCHEMAS
 from tracelens.sources.state_table import StateTable
-from tracelens.streaming.keyed_upsert import Summary, read_summary, run_summary_stream
+from tracelens.streaming.keyed_upsert import Summary, read_stream_summary, read_summary, run_summary_stream
 from tracelens.streaming.summaries import (
     ATTRIBUTE_SNAPSHOT, JOB_STATE, MACHINE_LOAD, MACHINE_STATE, TASK_EVENT_HOURLY_COUNTS, TASK_STATE,
 )
@@ -65,7 +65,7 @@ def _table_stream(spark: SparkSession, source_dir: str, table: str, max_files_pe
 def _summary_stream(spark, source_dir, table, summary, state_path, checkpoint_path, max_files_per_trigger):
     run_summary_stream(_table_stream(spark, source_dir, table, max_files_per_trigger), summary,
                        state_path, checkpoint_path)
-    return read_summary(spark, summary, state_path)
+    return read_stream_summary(spark, summary, state_path)
 
 
 def machine_load_stream(spark: SparkSession, source_dir: str, state_path: str, checkpoint_path: str,

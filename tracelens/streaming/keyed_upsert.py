@@ -1,47 +1,71 @@
-"""Micro-batch upserts of mergeable summaries into a keyed state table.
-
-A summary is described by three functions: ``partials`` reduces a batch of
-input rows to one row per key, ``merge`` combines partial rows of the same
-key (associatively), and ``view`` turns merged rows into the result
-columns. Every micro-batch's partials are merged into a
-:class:`~tracelens.sources.state_table.StateTable` as version ``batch_id``.
-The stream checkpoint records which input each batch id covers, and a
-version that already committed is never written again, so a batch replayed
-after a stop is neither lost nor counted twice. No watermark is used: late
-rows, however late, merge into their key.
+"""Keyed summaries kept current in a state table, from batches or a stream.
+
+A summary is described by its key columns and three functions: ``partials``
+reduces rows to one row per key with a single grouped aggregation,
+``merge`` combines rows of the same key (associatively), and ``view`` turns
+merged rows into the result columns.
+
+Batches are merged into a :class:`~tracelens.sources.state_table.StateTable`
+with ``merge``. A stream instead runs ``partials`` as Structured Streaming's
+own stateful aggregation: Spark keeps each key's running aggregate in its
+checkpointed state store and, in update mode, hands every micro-batch the
+complete aggregates of the keys it changed. Those rows replace their keys
+in the state table, written as version ``batch_id``; the stream checkpoint
+records which input each batch id covers, and a version that already
+committed is never written again, so a batch replayed after a stop is
+neither lost nor counted twice. No watermark is used: late rows, however
+late, update their key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tracelens.sources.state_table import StateTable
 
 Transform = Callable[[DataFrame], DataFrame]
+BATCH_COLUMN = "_batch_id"
 
 
 @dataclass(frozen=True)
 class Summary:
     """How to reduce, merge and present one keyed summary."""
 
+    keys: Sequence[str]
     partials: Transform
     merge: Transform
     view: Transform
 
 
+def _newest_per_key(keys: Sequence[str]) -> Transform:
+    """Keep, for each key, the row written by the latest micro-batch."""
+    def newest(rows: DataFrame) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
+        return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
+    return newest
+
+
+def _stream_table(summary: Summary, state_path: str) -> StateTable:
+    return StateTable(state_path, _newest_per_key(summary.keys))
+
+
 def start_summary_stream(stream: DataFrame, summary: Summary, state_path: str, checkpoint_path: str,
                          available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Start a query that keeps ``summary`` of ``stream`` current at ``state_path``."""
-    table = StateTable(state_path, summary.merge)
+    table = _stream_table(summary, state_path)
 
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch.sparkSession, summary.partials(batch), version=int(batch_id))
+    def replace_keys(updated: DataFrame, batch_id: int) -> None:
+        rows = updated.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
+        table.upsert(updated.sparkSession, rows, version=int(batch_id))
 
-    writer = stream.writeStream.foreachBatch(upsert_batch).option("checkpointLocation", checkpoint_path)
+    aggregated = summary.partials(stream)
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(replace_keys)
+              .option("checkpointLocation", checkpoint_path))
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -56,8 +80,16 @@ def run_summary_stream(stream: DataFrame, summary: Summary, state_path: str, che
         raise query.exception()
 
 
+def read_stream_summary(spark: SparkSession, summary: Summary, state_path: str) -> DataFrame:
+    """The current result of a summary kept from a stream at ``state_path``."""
+    state = _stream_table(summary, state_path).read(spark)
+    if state is None:
+        raise FileNotFoundError(f"no committed state under {state_path}")
+    return summary.view(state.drop(BATCH_COLUMN))
+
+
 def read_summary(spark: SparkSession, summary: Summary, state_path: str) -> DataFrame:
-    """The current result of a summary kept at ``state_path``."""
+    """The current result of a summary merged from batches at ``state_path``."""
     state = StateTable(state_path, summary.merge).read(spark)
     if state is None:
         raise FileNotFoundError(f"no committed state under {state_path}")

@@ -1,8 +1,9 @@
 """The keyed summaries kept current from streams (or merged from batches).
 
-Each summary reduces rows to mergeable per-key partials -- counts, sums
-and maxima of ordering structs -- so arrival order and batch boundaries do
-not change the result.
+Each summary reduces rows to per-key aggregates -- counts, sums and maxima
+of ordering structs -- with one grouped aggregation, which a stream runs as
+its stateful aggregation; the same aggregates merge associatively, so
+arrival order and batch boundaries do not change the result.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ def _machine_load_view(s: DataFrame) -> DataFrame:
 
 
 # Usage rows per machine and the plain mean of their CPU rates.
-MACHINE_LOAD = Summary(_machine_load_partials, _machine_load_merge, _machine_load_view)
+MACHINE_LOAD = Summary(["machine_id"], _machine_load_partials, _machine_load_merge, _machine_load_view)
 
 
 def _hourly_partials(te: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def _hourly_view(s: DataFrame) -> DataFrame:
 
 
 # Task events per event-time hour and event type (the after-window sentinel left out).
-TASK_EVENT_HOURLY_COUNTS = Summary(_hourly_partials, _hourly_merge, _hourly_view)
+TASK_EVENT_HOURLY_COUNTS = Summary(["hour", "event_type"], _hourly_partials, _hourly_merge, _hourly_view)
 
 
 def _job_state_partials(je: DataFrame) -> DataFrame:
@@ -74,18 +75,19 @@ def _job_state_view(s: DataFrame) -> DataFrame:
 
 
 # Each job's latest event and whether it has ended.
-JOB_STATE = Summary(_job_state_partials, _job_state_merge, _job_state_view)
+JOB_STATE = Summary(["job_id"], _job_state_partials, _job_state_merge, _job_state_view)
 
 # Each task's latest event, machine and priority.
-TASK_STATE = Summary(lifecycle.task_state_partials, lifecycle.merge_task_state, lifecycle.task_state_view)
+TASK_STATE = Summary(["job_id", "task_index"], lifecycle.task_state_partials, lifecycle.merge_task_state,
+                     lifecycle.task_state_view)
 
 # Each machine's service state and latest known capacities.
-MACHINE_STATE = Summary(lifecycle.machine_state_partials, lifecycle.merge_machine_state,
+MACHINE_STATE = Summary(["machine_id"], lifecycle.machine_state_partials, lifecycle.merge_machine_state,
                         lifecycle.machine_state_view)
 
 # Each machine's current attribute values.
-ATTRIBUTE_SNAPSHOT = Summary(constraints.attribute_snapshot_partials, constraints.merge_attribute_snapshot,
-                             constraints.attribute_snapshot_view)
+ATTRIBUTE_SNAPSHOT = Summary(["machine_id", "attribute_name"], constraints.attribute_snapshot_partials,
+                             constraints.merge_attribute_snapshot, constraints.attribute_snapshot_view)
 
 
 MACHINE_LOAD_SQL = """
