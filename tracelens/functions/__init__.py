@@ -1,6 +1,6 @@
 """Column expressions and aggregation helpers shared by the operators."""
 
-from tracelens.functions.aggregates import floor_div, modal_value, pack_count_value, unpack_value
+from tracelens.functions.aggregates import floor_div, modal_value, pack_count_value, salted_join, unpack_value
 from tracelens.functions.order_stats import approx_order_statistics, exact_order_statistics
 
-__all__ = ["floor_div", "modal_value", "pack_count_value", "unpack_value", "approx_order_statistics", "exact_order_statistics"]
+__all__ = ["floor_div", "modal_value", "pack_count_value", "salted_join", "unpack_value", "approx_order_statistics", "exact_order_statistics"]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelens.functions import salted_join
+
 TASK_KEY = ["job_id", "task_index"]
 
 
@@ -90,8 +92,10 @@ def constrained_task_candidate_machines(tc: DataFrame, ma: DataFrame) -> DataFra
     onto its own attributes (equi-joins on attribute name and attribute
     set), and the counts of the profiles that pass are summed. Work grows
     with the number of distinct constraint sets and machine classes, not
-    with machines times tasks. Machines are those in the attribute table;
-    one lacking every attribute of a set has the empty projection.
+    with machines times tasks. Joins of per-row tables with per-attribute or
+    per-signature tables are salted, since one attribute or one constraint
+    set may cover most rows. Machines are those in the attribute table; one
+    lacking every attribute of a set has the empty projection.
     """
     distinct_constraints = tc.select("attribute_name", "comparison_operator", "attribute_value").distinct()
     thresholds = (distinct_constraints.where(F.col("comparison_operator").isin(2, 3))
@@ -103,7 +107,7 @@ def constrained_task_candidate_machines(tc: DataFrame, ma: DataFrame) -> DataFra
 
     # Normalised constraint sets per task.
     t = _as_int(F.col("attribute_value"))
-    normalised = tc.join(thresholds, "attribute_name", "left").select(
+    normalised = salted_join(tc, thresholds, ["attribute_name"], "left").select(
         *TASK_KEY, F.struct(
             "attribute_name", "comparison_operator", "attribute_value",
             F.when(F.col("comparison_operator").isin(2, 3) & t.isNotNull(),
@@ -117,8 +121,8 @@ def constrained_task_candidate_machines(tc: DataFrame, ma: DataFrame) -> DataFra
     snapshot = (machine_attribute_snapshot(ma)
                 .join(distinct_constraints.select("attribute_name").distinct(), "attribute_name", "left_semi"))
     v = _as_int(F.col("attribute_value"))
-    classes = (snapshot.join(constants, ["attribute_name", "attribute_value"], "left")
-               .join(thresholds, "attribute_name", "left")
+    classes = (salted_join(salted_join(snapshot, constants, ["attribute_name", "attribute_value"], "left"),
+                           thresholds, ["attribute_name"], "left")
                .select("machine_id", F.struct(
                    "attribute_name",
                    F.when(F.col("is_constant"), F.col("attribute_value")).alias("eq_key"),
@@ -134,7 +138,7 @@ def constrained_task_candidate_machines(tc: DataFrame, ma: DataFrame) -> DataFra
     set_members = attr_sets.select("attrs", F.explode("attrs").alias("attribute_name"))
     entries = profiles.select("pid", "n_machines", F.explode("profile").alias("e")).select(
         "pid", "n_machines", F.col("e.attribute_name").alias("attribute_name"), "e")
-    projected = (set_members.join(entries, "attribute_name")
+    projected = (salted_join(entries, set_members, ["attribute_name"])
                  .groupBy("attrs", "pid", "n_machines").agg(F.array_sort(F.collect_list("e")).alias("projection"))
                  .groupBy("attrs", "projection").agg(F.sum("n_machines").alias("n_machines")))
     n_all = ma.select("machine_id").distinct().agg(F.count(F.lit(1)).alias("n_all"))
@@ -147,7 +151,7 @@ def constrained_task_candidate_machines(tc: DataFrame, ma: DataFrame) -> DataFra
     checked = sigs.join(projected.unionByName(empty), "attrs").select(
         "sig", "n_machines", F.forall("sig", lambda c: _satisfied(c, F.col("projection"))).alias("ok"))
     per_sig = checked.groupBy("sig").agg(F.sum(F.when(F.col("ok"), F.col("n_machines")).otherwise(0)).alias("n"))
-    return (per_task.join(per_sig, "sig", "left")
+    return (salted_join(per_task, per_sig, ["sig"], "left")
             .select(*TASK_KEY, F.size("sig").alias("n_constraints"),
                     F.coalesce("n", F.lit(0)).cast("long").alias("n_candidate_machines")))
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions import approx_order_statistics, exact_order_statistics, floor_div
+from tracelens.functions import approx_order_statistics, exact_order_statistics, floor_div, salted_join
 from tracelens.sources.schemas import EVICT, TIME_AFTER_WINDOW, TIME_BEFORE_WINDOW
 
 HOT_PERCENTS = (99, 90, 50)
@@ -54,12 +54,14 @@ def hot_machines(tu: DataFrame, percents: Sequence[int] = HOT_PERCENTS) -> DataF
 def hot_machine_events(te: DataFrame, tu: DataFrame, percent: int = 99) -> DataFrame:
     """Every task event on the machines of one cohort, columns unchanged.
 
-    A left semi join on machine id: adaptive execution broadcasts the
-    cohort when its measured size is small and otherwise runs a shuffled
-    join whose skewed partitions (the busiest machine) it splits.
+    A left semi join on machine id. The busiest machine can hold a large
+    share of all task events, so the join is salted: event rows are spread
+    over salt buckets and the cohort (at most one row per machine) is
+    repeated per bucket, keeping that machine's rows off a single task.
     """
     cohort = hot_machines(tu, [percent]).select("machine_id")
-    return te.join(cohort, "machine_id", "left_semi").select(*te.columns)
+    events = te.where(F.col("machine_id").isNotNull())
+    return salted_join(events, cohort, ["machine_id"], "left_semi").select(*te.columns)
 
 
 def hot_machine_event_distribution(te: DataFrame, tu: DataFrame,

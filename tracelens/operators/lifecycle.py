@@ -33,23 +33,37 @@ def job_durations(je: DataFrame) -> DataFrame:
                     F.col("end.event_type").alias("end_event")))
 
 
-def task_wait_times(te: DataFrame) -> DataFrame:
+HOT_TASK_ROWS = 100_000
+
+
+def task_wait_times(te: DataFrame, hot_task_rows: int = HOT_TASK_ROWS) -> DataFrame:
     """Per task: first in-window submission to the first scheduling at or after it.
 
-    The per-task first submission is joined back to the task's distinct
-    schedule times (repeats collapsed first); both sides are partitioned on
-    the task key, and adaptive execution splits a task with very many
-    schedule rows.
+    One aggregation gives each task's first submission and its number of
+    schedule rows. The task's distinct schedule times are then joined back
+    on the task key. Tasks with more than ``hot_task_rows`` schedule rows --
+    at most (schedule rows / hot_task_rows) of them, so a bounded table --
+    are joined by broadcast; all other tasks by a shuffled join that no
+    longer holds any hot key.
     """
-    in_window = (F.col("time_us") > TIME_BEFORE_WINDOW) & (F.col("time_us") < TIME_AFTER_WINDOW)
-    first_submit = (te.where((F.col("event_type") == SUBMIT) & in_window)
-                    .groupBy(*TASK_KEY).agg(F.min("time_us").alias("first_submit_us")))
-    schedules = (te.where((F.col("event_type") == SCHEDULE) & (F.col("time_us") < TIME_AFTER_WINDOW))
-                 .select(*TASK_KEY, F.col("time_us").alias("t")).distinct())
-    joined = first_submit.join(schedules, TASK_KEY).where(F.col("t") >= F.col("first_submit_us"))
-    per_task = joined.groupBy(*TASK_KEY, "first_submit_us").agg(F.min("t").alias("first_schedule_us"))
-    return per_task.select(*TASK_KEY, "first_submit_us", "first_schedule_us",
-                           (F.col("first_schedule_us") - F.col("first_submit_us")).alias("wait_us"))
+    submit = (F.col("event_type") == SUBMIT) & (F.col("time_us") > TIME_BEFORE_WINDOW) & (
+        F.col("time_us") < TIME_AFTER_WINDOW)
+    schedule = (F.col("event_type") == SCHEDULE) & (F.col("time_us") < TIME_AFTER_WINDOW)
+    per_task = (te.where(submit | schedule).groupBy(*TASK_KEY)
+                .agg(F.min(F.when(submit, F.col("time_us"))).alias("first_submit_us"),
+                     F.count_if(schedule).alias("n_schedule_rows"))
+                .where(F.col("first_submit_us").isNotNull()))
+    schedules = te.where(schedule).select(*TASK_KEY, F.col("time_us").alias("t")).distinct()
+
+    hot = per_task.where(F.col("n_schedule_rows") > hot_task_rows).select(*TASK_KEY, "first_submit_us")
+    cold = per_task.where(F.col("n_schedule_rows") <= hot_task_rows).select(*TASK_KEY, "first_submit_us")
+    hot_pairs = schedules.join(F.broadcast(hot), TASK_KEY)
+    cold_pairs = (schedules.join(F.broadcast(hot.select(*TASK_KEY)), TASK_KEY, "left_anti")
+                  .join(cold, TASK_KEY))
+    pairs = hot_pairs.unionByName(cold_pairs).where(F.col("t") >= F.col("first_submit_us"))
+    first = pairs.groupBy(*TASK_KEY, "first_submit_us").agg(F.min("t").alias("first_schedule_us"))
+    return first.select(*TASK_KEY, "first_submit_us", "first_schedule_us",
+                        (F.col("first_schedule_us") - F.col("first_submit_us")).alias("wait_us"))
 
 
 OUTCOME_COLUMNS = (("n_submit", SUBMIT), ("n_schedule", SCHEDULE), ("n_evict", EVICT), ("n_fail", FAIL),
