@@ -118,8 +118,8 @@ def constrained_task_candidate_machines(tc: DataFrame, ma: DataFrame) -> DataFra
     attr_sets = sigs.select("attrs").distinct()
 
     # Machine value classes on the constrained attributes, then profiles.
-    snapshot = (machine_attribute_snapshot(ma)
-                .join(distinct_constraints.select("attribute_name").distinct(), "attribute_name", "left_semi"))
+    snapshot = salted_join(machine_attribute_snapshot(ma),
+                           distinct_constraints.select("attribute_name").distinct(), ["attribute_name"], "left_semi")
     v = _as_int(F.col("attribute_value"))
     classes = (salted_join(salted_join(snapshot, constants, ["attribute_name", "attribute_value"], "left"),
                            thresholds, ["attribute_name"], "left")
