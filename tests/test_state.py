@@ -45,7 +45,7 @@ def test_uncommitted_folder_is_ignored(spark, data_dir, tmp_path):
     path = str(tmp_path / "state")
     table = StateTable(path, MACHINE_STATE.merge)
     table.upsert(spark, MACHINE_STATE.partials(me), version=0)
-    os.makedirs(f"{path}/version=000000000001-crashed")
+    os.makedirs(f"{path}/delta=000000000001-crashed")
     assert table.latest_version(spark) == 0
 
 
@@ -81,3 +81,19 @@ def test_rerun_with_pinned_versions_counts_once(spark, data_dir, tmp_path):
     stateful.task_current_state(spark, parts[:2], path, first_version=0)
     again = stateful.task_current_state(spark, parts, path, first_version=0)
     assert _bag(again) == _bag(lifecycle.task_current_state(te))
+
+
+def test_deltas_and_compaction_give_the_merged_state(spark, data_dir, tmp_path):
+    te = read_table(spark, f"{data_dir}/odd", "task_events")
+    parts = te.randomSplit([1.0] * 7, seed=4)
+    path = str(tmp_path / "s")
+    table = StateTable(path, TASK_STATE.merge, compact_every=3)
+    for i, part in enumerate(parts):
+        table.upsert(spark, TASK_STATE.partials(part), version=i)
+    kinds = {v: kind for v, (kind, _) in committed_versions(spark, path).items()}
+    assert kinds == {0: "base", 1: "delta", 2: "delta", 3: "base", 4: "delta", 5: "delta", 6: "base"}
+    assert _bag(TASK_STATE.view(table.read(spark))) == _bag(lifecycle.task_current_state(te))
+    # Reading as of an older version merges only what was committed before it.
+    assert _bag(TASK_STATE.view(table.read(spark, before=5))) == _bag(
+        lifecycle.task_current_state(parts[0].unionByName(parts[1]).unionByName(parts[2])
+                                     .unionByName(parts[3]).unionByName(parts[4])))

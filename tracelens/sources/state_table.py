@@ -1,14 +1,19 @@
 """Keyed current-state tables kept up to date by merging batches.
 
-Spark's built-in file sources have no MERGE, so a state table is a series
-of immutable Parquet snapshots, ``<path>/version=<n>-<attempt>``. An
-upsert reads the latest committed snapshot, unions it with the batch's
-partial states, reduces by key with an associative merge and writes the
-next version into a fresh attempt folder. Spark's job commit writes
-``_SUCCESS`` last, so readers take the newest version that has it; a
-crashed upsert leaves an uncommitted folder that is never read and never
-overwritten. Passing the micro-batch id as the version makes an upsert
-idempotent: a version that already committed is not written again.
+Spark's built-in file sources have no MERGE, so a state table is a log of
+immutable Parquet folders, one per version: ``<path>/delta=<n>-<attempt>``
+holds only the rows of batch ``n`` (one per key it touched), and every
+``compact_every``-th version is instead a ``base=<n>-<attempt>`` folder
+holding the whole merged state. An upsert therefore writes in proportion to
+its batch, except for the periodic compaction. Readers take the newest base
+and the deltas after it and reduce them by key with the table's associative
+``merge``.
+
+Spark's job commit writes ``_SUCCESS`` last, so only committed folders are
+read; a crashed upsert leaves an uncommitted folder that is never read and
+never overwritten. Passing the micro-batch id as the version makes an
+upsert idempotent: a version that already committed is not written again.
+Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -20,6 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 Merge = Callable[[DataFrame], DataFrame]
+KINDS = ("base", "delta")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -28,18 +34,19 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
-def committed_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """Committed versions under ``path``: version number -> snapshot folder."""
+def committed_versions(spark: SparkSession, path: str) -> dict[int, tuple[str, str]]:
+    """Committed versions under ``path``: version number -> (kind, folder)."""
     fs, hpath, jvm = _fs(spark, path)
     if not fs.exists(hpath):
         return {}
     out = {}
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
+        kind, _, rest = name.partition("=")
+        if status.isDirectory() and kind in KINDS and rest:
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                number = int(name.split("=", 1)[1].split("-", 1)[0])
-                out.setdefault(number, status.getPath().toString())
+                number = int(rest.split("-", 1)[0])
+                out.setdefault(number, (kind, status.getPath().toString()))
     return out
 
 
@@ -49,26 +56,39 @@ class StateTable:
 
     path: str
     merge: Merge
+    compact_every: int = 8
 
     def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
         versions = [v for v in committed_versions(spark, self.path) if before is None or v < before]
         return max(versions) if versions else None
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The newest committed snapshot (older than ``before`` if given)."""
-        committed = committed_versions(spark, self.path)
-        versions = [v for v in committed if before is None or v < before]
-        return spark.read.parquet(committed[max(versions)]) if versions else None
+        """The current state (as of versions older than ``before`` if given)."""
+        entries = {v: e for v, e in committed_versions(spark, self.path).items() if before is None or v < before}
+        if not entries:
+            return None
+        bases = [v for v, (kind, _) in entries.items() if kind == "base"]
+        start = max(bases) if bases else min(entries)
+        folders = [folder for v, (_, folder) in sorted(entries.items()) if v >= start]
+        rows = spark.read.parquet(*folders)
+        return rows if len(folders) == 1 else self.merge(rows)
 
     def upsert(self, spark: SparkSession, partials: DataFrame, version: int | None = None) -> int:
-        """Merge a batch of partial states into the table; returns the new version."""
+        """Add a batch of per-key rows to the table; returns its version.
+
+        ``partials`` must hold at most one row per key, as a grouped
+        aggregation or a stream's updated keys do.
+        """
         committed = committed_versions(spark, self.path)
         if version is None:
             version = max(committed) + 1 if committed else 0
         elif version in committed:
             return version
-        previous = self.read(spark, before=version)
-        combined = partials if previous is None else previous.unionByName(partials)
-        target = f"{self.path.rstrip('/')}/version={version:012d}-{uuid.uuid4().hex[:8]}"
-        self.merge(combined).write.parquet(target)
+        if version % self.compact_every == 0:
+            previous = self.read(spark, before=version)
+            rows = partials if previous is None else self.merge(previous.unionByName(partials))
+            kind = "base"
+        else:
+            rows, kind = partials, "delta"
+        rows.write.parquet(f"{self.path.rstrip('/')}/{kind}={version:012d}-{uuid.uuid4().hex[:8]}")
         return version
