@@ -50,3 +50,15 @@ def test_percentile_path_scans_usage_once(spark, data_dir):
 def test_sample_is_a_distributed_top_n(spark, data_dir):
     plan = _plan(jobs.sample_request_vs_usage(spark, f"{data_dir}/sf0.001"))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_main_report_reads_large_tables_few_times(spark, data_dir):
+    import re
+
+    from tracelens.plans import reports
+
+    df = reports.main_trace_analysis(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet [^\n]*task_events", final)) <= 2
+    assert len(re.findall(r"FileScan parquet [^\n]*task_usage", final)) == 1

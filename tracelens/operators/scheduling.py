@@ -62,14 +62,24 @@ def job_modal_task_class(te: DataFrame) -> DataFrame:
 
 def job_class_observations(je: DataFrame, te: DataFrame) -> DataFrame:
     """Every job event's class plus each job's modal task class; NULLs dropped."""
+    return job_class_observations_from_modal(je, job_modal_task_class(te))
+
+
+def job_class_observations_from_modal(je: DataFrame, modal: DataFrame) -> DataFrame:
+    """Observations from job events and an already computed modal task class per job."""
     from_jobs = je.select("job_id", "scheduling_class")
-    from_tasks = job_modal_task_class(te)
-    return from_jobs.unionByName(from_tasks).where(F.col("scheduling_class").isNotNull())
+    return from_jobs.unionByName(modal.select("job_id", "scheduling_class")).where(
+        F.col("scheduling_class").isNotNull())
 
 
 def job_class_agreement(je: DataFrame, te: DataFrame) -> DataFrame:
     """Per job: its class when all observations agree, else -1."""
-    per_job = job_class_observations(je, te).groupBy("job_id").agg(
+    return job_class_agreement_from_modal(je, job_modal_task_class(te))
+
+
+def job_class_agreement_from_modal(je: DataFrame, modal: DataFrame) -> DataFrame:
+    """Class agreement given job events and the modal task class per job."""
+    per_job = job_class_observations_from_modal(je, modal).groupBy("job_id").agg(
         F.min("scheduling_class").alias("lo"), F.max("scheduling_class").alias("hi"))
     return per_job.select(
         "job_id", F.when(F.col("lo") == F.col("hi"), F.col("lo")).otherwise(F.lit(-1)).cast("int").alias("agreed_class"))
@@ -80,6 +90,18 @@ def class_agreement_counts(je: DataFrame, te: DataFrame) -> DataFrame:
     return job_class_agreement(je, te).groupBy("agreed_class").agg(F.count(F.lit(1)).alias("n_jobs"))
 
 
+def modal_from_counts(counts: DataFrame, keys: list[str], value: str, count_col: str = "n") -> DataFrame:
+    """Most frequent non-NULL integer ``value`` per key from pre-aggregated counts.
+
+    ``counts`` may hold several rows per (key, value); they are summed first.
+    Ties go to the smallest value; a key whose values are all NULL gets NULL.
+    """
+    per_value = counts.groupBy(*keys, value).agg(F.sum(count_col).alias("_n"))
+    best = per_value.groupBy(*keys).agg(
+        F.max(F.when(F.col(value).isNotNull(), pack_count_value(F.col("_n"), F.col(value)))).alias("_best"))
+    return best.select(*keys, unpack_value(F.col("_best"), counts.schema[value].dataType).alias(value))
+
+
 def task_modal_priority(te: DataFrame) -> DataFrame:
     """Most frequent priority of each task (job_id, task_index), ties to the smallest."""
     return modal_value(te, ["job_id", "task_index"], "priority")
