@@ -72,20 +72,26 @@ SALT_BUCKETS = 32
 
 
 def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
-                buckets: int = SALT_BUCKETS) -> DataFrame:
+                buckets: int = SALT_BUCKETS, spread_copies: bool = False) -> DataFrame:
     """Join a large table that may have hot keys with a smaller one.
 
-    Each row of ``big`` gets a salt bucket from its row id, and ``small`` is
-    repeated once per bucket, so a key holding a large share of ``big`` is
-    spread over ``buckets`` join partitions instead of one, without relying
-    on the shape of the plan. Exact copies of a row are spread too. Every
-    big row meets exactly one copy of its small match, so inner, left, semi
-    and anti joins return the same rows as the plain join. ``small`` should
-    be bounded by something other than the data volume (machines,
-    attribute names, constraint sets): it grows ``buckets`` times.
+    Each row of ``big`` gets a salt bucket and ``small`` is repeated once
+    per bucket, so a key holding a large share of ``big`` is spread over
+    ``buckets`` join partitions instead of one, without relying on the
+    shape of the plan. Every big row meets exactly one copy of its small
+    match, so inner, left, semi and anti joins return the same rows as the
+    plain join. ``small`` should be bounded by something other than the
+    data volume (machines, attribute names, constraint sets): it grows
+    ``buckets`` times.
+
+    The salt is a hash of the row's values, so a recomputed task assigns
+    the same buckets. Exact copies of a row share a bucket; with
+    ``spread_copies`` the row's position is used instead, which also
+    spreads copies and is stable when ``big`` is read straight from files.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    salted_big = big.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
+    basis = F.monotonically_increasing_id() if spread_copies else F.xxhash64(*big.columns)
+    salted_big = big.withColumn("_salt", F.pmod(basis, F.lit(buckets)))
     repeated = small.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
     return salted_big.join(repeated, [*on, "_salt"], how).drop("_salt")

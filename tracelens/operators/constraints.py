@@ -107,7 +107,7 @@ def constrained_task_candidate_machines(tc: DataFrame, ma: DataFrame) -> DataFra
 
     # Normalised constraint sets per task.
     t = _as_int(F.col("attribute_value"))
-    normalised = salted_join(tc, thresholds, ["attribute_name"], "left").select(
+    normalised = salted_join(tc, thresholds, ["attribute_name"], "left", spread_copies=True).select(
         *TASK_KEY, F.struct(
             "attribute_name", "comparison_operator", "attribute_value",
             F.when(F.col("comparison_operator").isin(2, 3) & t.isNotNull(),

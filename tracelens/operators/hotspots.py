@@ -55,13 +55,15 @@ def hot_machine_events(te: DataFrame, tu: DataFrame, percent: int = 99) -> DataF
     """Every task event on the machines of one cohort, columns unchanged.
 
     A left semi join on machine id. The busiest machine can hold a large
-    share of all task events, so the join is salted: event rows are spread
-    over salt buckets and the cohort (at most one row per machine) is
-    repeated per bucket, keeping that machine's rows off a single task.
+    share of all task events, repeated rows included, so the join is
+    salted by row position: event rows are spread over salt buckets and the
+    cohort (at most one row per machine) is repeated per bucket, keeping
+    that machine's rows off a single task. Pass ``te`` as read from its
+    files, where row positions are stable.
     """
     cohort = hot_machines(tu, [percent]).select("machine_id")
     events = te.where(F.col("machine_id").isNotNull())
-    return salted_join(events, cohort, ["machine_id"], "left_semi").select(*te.columns)
+    return salted_join(events, cohort, ["machine_id"], "left_semi", spread_copies=True).select(*te.columns)
 
 
 def hot_machine_event_distribution(te: DataFrame, tu: DataFrame,
