@@ -141,7 +141,9 @@ def constrained_task_candidate_machines(tc: DataFrame, ma: DataFrame) -> DataFra
     projected = (salted_join(entries, set_members, ["attribute_name"])
                  .groupBy("attrs", "pid", "n_machines").agg(F.array_sort(F.collect_list("e")).alias("projection"))
                  .groupBy("attrs", "projection").agg(F.sum("n_machines").alias("n_machines")))
-    n_all = ma.select("machine_id").distinct().agg(F.count(F.lit(1)).alias("n_all"))
+    # Every machine in the attribute table, from the snapshot's own aggregation.
+    n_all = (attribute_snapshot_partials(ma).select("machine_id").distinct()
+             .agg(F.count(F.lit(1)).alias("n_all")))
     covered = projected.groupBy("attrs").agg(F.sum("n_machines").alias("n_covered"))
     empty = (attr_sets.join(covered, "attrs", "left").join(F.broadcast(n_all), how="cross")
              .select("attrs", F.array().cast(projected.schema["projection"].dataType).alias("projection"),
