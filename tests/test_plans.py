@@ -62,3 +62,14 @@ def test_main_report_reads_large_tables_few_times(spark, data_dir):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet [^\n]*task_events", final)) <= 2
     assert len(re.findall(r"FileScan parquet [^\n]*task_usage", final)) == 1
+
+
+@pytest.mark.parametrize("name", ["hot_machine_event_distribution", "hot_machine_event_histogram", "hot_machine_events"])
+def test_hot_machine_queries_scan_usage_once(spark, data_dir, name):
+    import re
+
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert len(re.findall(r"FileScan parquet [^\n]*task_usage", final)) == 1
+    assert len(re.findall(r"FileScan parquet [^\n]*task_events", final)) == 1

@@ -23,8 +23,14 @@ BUCKET_US = 300_000_000
 
 
 def machine_mean_cpu(tu: DataFrame) -> DataFrame:
-    """Plain mean of non-NULL CPU rates per machine, all tasks together."""
-    return (tu.where(F.col("cpu_rate").isNotNull()).groupBy("machine_id")
+    """Plain mean of non-NULL CPU rates per machine, all tasks together.
+
+    Rows without a machine id (a mandatory field) are not a machine and are
+    left out. Stating that filter here keeps every use of the machine means
+    in one plan identical -- a join on machine id would otherwise push the
+    same filter into only some of them -- so Spark computes them once.
+    """
+    return (tu.where(F.col("cpu_rate").isNotNull() & F.col("machine_id").isNotNull()).groupBy("machine_id")
             .agg(F.avg("cpu_rate").alias("mean_cpu")))
 
 
@@ -117,7 +123,8 @@ def load_peaks_vs_evictions(te: DataFrame, tu: DataFrame, bucket_us: int = BUCKE
 
 
 MACHINE_MEAN_CPU_SQL = """
-SELECT machine_id, avg(cpu_rate) AS mean_cpu FROM task_usage WHERE cpu_rate IS NOT NULL GROUP BY 1
+SELECT machine_id, avg(cpu_rate) AS mean_cpu FROM task_usage
+WHERE cpu_rate IS NOT NULL AND machine_id IS NOT NULL GROUP BY 1
 """
 
 _PERCENTS = "(VALUES (99), (90), (50)) AS p(pct)"
