@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tracelens.operators import scheduling, workload
+from tracelens.operators import hotspots, scheduling, usage, workload
 from tracelens.plans import reports
 from tracelens.sources.tables import read_table
 
@@ -48,3 +48,24 @@ def test_lab_report_sections(spark, data_dir):
     assert questions == {"q7_sampled_request_vs_usage", "q7_request_usage_correlation", "q8_usage_by_priority",
                          "q9_thresholds", "q9_hot_machine_events"}
     assert report.where(report.question == "q7_sampled_request_vs_usage").select("key").distinct().count() == 100
+
+
+@pytest.mark.parametrize("store", ["sf0.01", "odd"])
+def test_lab_report_matches_operators(spark, data_dir, store):
+    root = f"{data_dir}/{store}"
+    te = read_table(spark, root, "task_events")
+    tu = read_table(spark, root, "task_usage")
+    report = reports.lab_trace_analysis(spark, root).cache()
+    by_priority = _section(report, "q8_usage_by_priority", "total_mean_cpu")
+    want = _keyed(usage.cpu_usage_by_priority(te, tu), ["priority"], "total_mean_cpu")
+    assert by_priority.keys() == want.keys()
+    assert all(by_priority[k] == pytest.approx(want[k]) for k in want)
+    corr = usage.request_usage_correlation(te, tu).first()
+    assert _section(report, "q7_request_usage_correlation", "n_tasks")[None] == corr.n_tasks
+    assert _section(report, "q7_request_usage_correlation", "correlation")[None] == pytest.approx(corr.correlation)
+    sampled = _section(report, "q7_sampled_request_vs_usage", "mean_cpu_usage")
+    want_sample = _keyed(usage.sample_request_vs_usage(te, tu), ["job_id", "task_index"], "mean_cpu_usage")
+    assert sampled.keys() == want_sample.keys()
+    assert _section(report, "q9_hot_machine_events", "n_events") == _keyed(
+        hotspots.hot_machine_event_distribution(te, tu), ["pct", "event_type"], "n_events")
+    report.unpersist()

@@ -43,7 +43,11 @@ def sample_request_vs_usage(te: DataFrame, tu: DataFrame, n: int = 100, seed: in
     tie-break, and the first ``n`` kept: a distributed top-n, independent of
     partitioning. Fewer than ``n`` tasks returns them all.
     """
-    pairs = task_request_vs_usage(te, tu)
+    return sample_tasks(task_request_vs_usage(te, tu), n, seed)
+
+
+def sample_tasks(pairs: DataFrame, n: int = 100, seed: int = 42) -> DataFrame:
+    """The seeded top-n sample of per-task request/usage rows."""
     order = F.xxhash64(F.lit(int(seed)), F.col("job_id"), F.col("task_index"))
     return pairs.orderBy(order, *TASK_KEY).limit(int(n)).select(
         "job_id", "task_index", "mean_cpu_request", "mean_cpu_usage")
@@ -88,8 +92,13 @@ def _pearson(x: str, y: str):
 
 def request_usage_correlation(te: DataFrame, tu: DataFrame) -> DataFrame:
     """Pearson correlation of per-task mean request and mean usage; one row."""
+    return pairs_correlation(task_request_vs_usage(te, tu))
+
+
+def pairs_correlation(pairs: DataFrame) -> DataFrame:
+    """Correlation of per-task request/usage rows: n_tasks and correlation."""
     n, cov, vx, vy = _pearson("mean_cpu_request", "mean_cpu_usage")
-    s = task_request_vs_usage(te, tu).agg(n.alias("n_tasks"), cov.alias("cov"), vx.alias("vx"), vy.alias("vy"))
+    s = pairs.agg(n.alias("n_tasks"), cov.alias("cov"), vx.alias("vx"), vy.alias("vy"))
     r = F.try_divide(F.col("cov"), F.sqrt(F.col("vx") * F.col("vy")))
     ok = (F.col("n_tasks") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
     return s.select("n_tasks", F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))).alias("correlation"))

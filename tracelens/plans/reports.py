@@ -96,13 +96,18 @@ def main_trace_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lab_trace_analysis(spark: SparkSession, root: str) -> DataFrame:
-    """Questions 7-9 (per-task request sample, usage by priority, hot machines)."""
+    """Questions 7-9 (per-task request sample, usage by priority, hot machines).
+
+    The per-task request/usage pairs feed both question-7 sections and the
+    per-task mean usage feeds questions 7 and 8; identical subplans are
+    computed once.
+    """
     te, tu = tables.task_events(spark, root), tables.task_usage(spark, root)
+    pairs = usage.task_request_vs_usage(te, tu)
     return _union([
-        _rows(usage.sample_request_vs_usage(te, tu), "q7_sampled_request_vs_usage",
+        _rows(usage.sample_tasks(pairs), "q7_sampled_request_vs_usage",
               ["mean_cpu_request", "mean_cpu_usage"], ["job_id", "task_index"]),
-        _rows(usage.request_usage_correlation(te, tu), "q7_request_usage_correlation",
-              ["n_tasks", "correlation"], []),
+        _rows(usage.pairs_correlation(pairs), "q7_request_usage_correlation", ["n_tasks", "correlation"], []),
         _rows(usage.cpu_usage_by_priority(te, tu), "q8_usage_by_priority", ["total_mean_cpu"], ["priority"]),
         _rows(hotspots.machine_cpu_thresholds(tu), "q9_thresholds", ["threshold"], ["pct"]),
         _rows(hotspots.hot_machine_event_distribution(te, tu), "q9_hot_machine_events", ["n_events"],
