@@ -1,0 +1,96 @@
+"""Token ids of whole texts, word by word.
+
+Tokenizers that split a text before they merge give a word the same ids wherever it stands. Each
+distinct word is therefore encoded once for each Python worker, by the tokenizers library, and looked
+up from then on. Texts for which that doesn't hold are encoded whole by the library.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from functools import lru_cache
+
+import numpy as np
+from tokenizers import Tokenizer
+
+MEMO_WORDS = 400_000
+
+
+class Memo(dict):
+    """Values of words, made on first use; the memo starts anew when it is full."""
+
+    def __init__(self, make: Callable[[str], object]):
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, word: str) -> object:
+        if len(self) >= MEMO_WORDS:
+            self.clear()
+        value = self[word] = self.make(word)
+        return value
+
+
+@lru_cache(maxsize=4)
+def load(path: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+class ByteLevelCounter:
+    """Numbers of tokens under a byte-level vocabulary whose tokens may begin with one space.
+
+    A text goes word by word if all its white space is single spaces and line feeds between words.
+    """
+
+    odd = re.compile(r"[^\S \n]|[ \n][ \n]|^[ \n]|[ \n]\Z|<\||[\x1c-\x1f]")
+
+    def __init__(self, path: str):
+        self.tokenizer = load(path)
+        self.first = Memo(self.whole)
+        self.later = Memo(lambda word: self.whole(" " + word))
+
+    def whole(self, text: str) -> int:
+        return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def __call__(self, text: str) -> int:
+        if not text or self.odd.search(text):
+            return self.whole(text)
+        lines = text.split("\n")
+        total = len(lines) - 1  # each line feed is a token
+        first, later = self.first, self.later
+        for line in lines:
+            words = line.split(" ")
+            total += first[words[0]] + sum([later[word] for word in words[1:]])
+        return total
+
+
+class WordIds:
+    """Token ids, as little-endian 32-bit integers, under a vocabulary that drops white space."""
+
+    odd = re.compile(r"<\||[\x1c-\x1f\x85]")
+
+    def __init__(self, path: str):
+        self.tokenizer = load(path)
+        self.memo = Memo(self.whole)
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __call__(self, text: str) -> bytes:
+        if self.odd.search(text):
+            return self.whole(text)
+        memo = self.memo
+        return b"".join([memo[word] for word in text.split()])
+
+
+@lru_cache(maxsize=4)
+def byte_level_counter(path: str) -> ByteLevelCounter:
+    return ByteLevelCounter(path)
+
+
+@lru_cache(maxsize=4)
+def word_ids(path: str) -> WordIds:
+    return WordIds(path)
