@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.llm import decontamination, licences, line_cleaning, near_duplicates
+from tracelens.llm import decontamination, licences, line_cleaning, near_duplicates, packing, token_counts
+from tracelens.llm.storage import shared_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer(name: str) -> str:
+    """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _labels(places: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))), ",")
 
@@ -61,3 +69,16 @@ def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     sizes = groups.groupBy("class").agg(F.count("*").alias("class_size"), F.min("doc").alias("class_id"))
     joined = groups.join(sizes, "class", "left")
     return joined.select(F.col("doc").alias("doc_id"), F.coalesce("class_id", "doc").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of all documents in sequences of at most 4096 tokens, with a checksum of each piece's ids."""
+    packed = packing.pack_documents(table(spark, folder, "documents").select("doc_id", "text"), tokenizer("word_bpe_49k.json"))
+    return packed.select(F.col("doc").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, through a cache that begins empty."""
+    docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("n_bytes", F.octet_length(F.coalesce("text", F.lit(""))).cast("long"))
+    counted = token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json"), shared_folder(spark))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
