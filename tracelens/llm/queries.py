@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.llm import decontamination, licences, line_cleaning, near_duplicates, packing, token_counts
+from tracelens.llm import decontamination, language, licences, line_cleaning, near_duplicates, packing, token_counts, toxicity
 from tracelens.llm.storage import shared_folder
 
 
@@ -82,3 +82,21 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text").withColumn("n_bytes", F.octet_length(F.coalesce("text", F.lit(""))).cast("long"))
     counted = token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.json"), shared_folder(spark))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside a held-out fifth."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5
+    model = toxicity.train_toxicity(docs, table(spark, folder, "labels"), fold != 0)
+    scored = toxicity.score_toxicity(docs.drop("lang"), model)
+    return scored.select("doc_id", (fold == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones outside a held-out quarter."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4
+    models = language.learn_languages(docs, fold != 2)
+    found = language.identify_languages(docs.drop("lang"), models)
+    return found.select("doc_id", (fold == 2).alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score"), "rejected")
