@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.llm import decontamination, language, licences, line_cleaning, near_duplicates, packing, token_counts, toxicity
+from tracelens.llm import decontamination, language, licences, line_cleaning, near_duplicates, packing, token_counts, toxicity, weak_quality
 from tracelens.llm.storage import shared_folder
 
 
@@ -100,3 +100,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     models = language.learn_languages(docs, fold != 2)
     found = language.identify_languages(docs.drop("lang"), models)
     return found.select("doc_id", (fold == 2).alias("held_out"), F.col("language").alias("lang_pred"), F.col("confidence").alias("score"), "rejected")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learned from the votes of heuristics on all of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    scored = weak_quality.score_quality(docs, weak_quality.learn_quality(docs))
+    return scored.drop("text").withColumn("kept", F.col("quality") >= 0.5)
