@@ -21,8 +21,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that keep enough of their text under the line rules, with their text as it was."""
-    return line_cleaning.measure_lines(docs).filter("kept").select(*docs.columns)
+    """Documents that keep enough of their text under the line rules, with their text as it was.
+
+    The verdicts are stored before they are used: Spark would otherwise push the filter into the rules and
+    evaluate their shared steps again and again.
+    """
+    judged = stored(line_cleaning.measure_lines(docs).select(*docs.columns, "kept"))
+    return judged.filter("kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -115,11 +115,12 @@ class QualityScorer:
 
     def train(self, texts: pa.Array) -> None:
         random = np.random.default_rng(5)
+        prepared = []
+        for _, data, offsets in blocks(texts):
+            measured = measures(data, offsets)
+            prepared.append((self.posterior[codes(votes(measured))], *_features(data, offsets, measured)))
         for epoch in range(EPOCHS):
-            for _, data, offsets in blocks(texts):
-                measured = measures(data, offsets)
-                target = self.posterior[codes(votes(measured))]
-                grams, _, coarse = _features(data, offsets, measured)
+            for target, grams, offsets, coarse in prepared:
                 for i in random.permutation(len(target)):
                     own = grams[offsets[i] : offsets[i + 1]]
                     n = max(1, len(own))
