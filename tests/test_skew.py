@@ -50,16 +50,18 @@ def test_hot_machine_rows_are_spread(spark):
                 spark.conf.set(k, v)
     cohort = {r.machine_id for r in hotspots.hot_machines(tu, [50]).collect()}
     assert got == te.where(F.col("machine_id").isin(*cohort)).count()
-    # The join runs on (machine, salt), so the hot machine spans many tasks.
-    assert "_salt" in plan and "LeftSemi" in plan
+    # Only the cohort's ids move: the hot machine's events stay in the tasks that read them.
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
 
 
-def test_wait_times_same_with_hot_task_split(spark, data_dir):
+def test_wait_times_same_with_a_hot_task(spark, data_dir):
     from tracelens.operators import lifecycle
     from tracelens.sources.tables import read_table
 
     te = read_table(spark, f"{data_dir}/odd", "task_events")
     normal = sorted(tuple(r) for r in lifecycle.task_wait_times(te).collect())
-    # A threshold of one row sends every task with two schedule rows down the broadcast path.
-    split = sorted(tuple(r) for r in lifecycle.task_wait_times(te, hot_task_rows=1).collect())
-    assert normal == split and normal
+    # One task's rows are repeated a thousand times; no wait changes by that.
+    first = te.where("event_type = 1").select("job_id", "task_index").first()
+    hot = te.where((F.col("job_id") == first[0]) & (F.col("task_index") == first[1]))
+    repeated = te.unionByName(hot.crossJoin(spark.range(1000)).drop("id"))
+    assert normal == sorted(tuple(r) for r in lifecycle.task_wait_times(repeated).collect()) and normal

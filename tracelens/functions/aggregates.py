@@ -21,13 +21,17 @@ _INT_MAX = (1 << 31) - 1
 
 
 def pack_count_value(count: Column, value: Column) -> Column:
-    """A bigint ordering (count, -value): larger count first, then smaller value."""
-    return count * F.lit(_LOW32) + (F.lit(_INT_MAX) - value.cast("long"))
+    """A decimal ordering (count, -value): larger count first, then smaller value.
+
+    Twenty digits hold any bigint count beside the ten of the value.
+    """
+    place = F.lit(_LOW32).cast("decimal(10,0)")
+    return count.cast("decimal(20,0)") * place + (F.lit(_INT_MAX) - value.cast("long")).cast("decimal(10,0)")
 
 
 def unpack_value(packed: Column, dtype) -> Column:
     """The value stored by :func:`pack_count_value`."""
-    return (F.lit(_INT_MAX) - F.pmod(packed, F.lit(_LOW32))).cast(dtype)
+    return (F.lit(_INT_MAX) - F.pmod(packed, F.lit(_LOW32).cast("decimal(10,0)")).cast("long")).cast(dtype)
 
 
 def modal_value(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
@@ -39,12 +43,10 @@ def modal_value(df: DataFrame, keys: Sequence[str], value: str, alias: str | Non
     pair per key -- the highest count and, among equal counts, the smallest
     value.
 
-    For integer values the pair is packed into one bigint, count in the
-    high 32 bits and ``2^31 - 1 - value`` in the low 32, so the second
-    step is a plain ``max`` that Spark keeps in its code-generated hash
-    aggregate. One (key, value) pair may then hold up to 2^31 - 1 rows;
-    beyond that the ANSI overflow check stops the job rather than return a
-    wrong mode. Other types (strings) use the minimum of a
+    For integer values the pair is packed into one decimal, the count times
+    2^32 plus ``2^31 - 1 - value``, so the second step is a plain ``max``
+    that Spark keeps in its code-generated hash aggregate. Any number of
+    rows fits. Other types (strings) use the minimum of a
     ``(-count, value)`` struct, which Spark aggregates by sorting.
     """
     alias = alias or value
@@ -60,12 +62,12 @@ def modal_value(df: DataFrame, keys: Sequence[str], value: str, alias: str | Non
 def floor_div(col: Column | str, divisor: int) -> Column:
     """Exact integer floor division of a bigint column by a positive constant.
 
-    ``c - pmod(c, d)`` is an exact multiple of ``d``, so rounding the
-    quotient recovers the integer exactly even for the 2^63-1 sentinel.
+    ``c - pmod(c, d)`` is a multiple of ``d``, so integer division, which
+    rounds towards zero, is exact for negative values too.
     """
     c = F.col(col) if isinstance(col, str) else col
     d = F.lit(int(divisor)).cast("long")
-    return F.round((c - F.pmod(c, d)) / d).cast("long")
+    return F.call_function("div", c - F.pmod(c, d), d)
 
 
 SALT_BUCKETS = 32

@@ -117,12 +117,12 @@ def downtime_capacity_loss(me: DataFrame, window_start_us: int = TRACE_WINDOW_ST
     times hours). One row.
     """
     t = F.least(F.greatest(F.col("time_us"), F.lit(window_start_us)), F.lit(window_end_us))
-    w = Window.partitionBy("machine_id").orderBy("t", "event_type", "cpus", "memory")
+    w = Window.partitionBy("machine_id").orderBy("time_us", "event_type", "cpus", "memory")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state_code = F.when(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE), F.col("event_type"))
     # Exact repeats add only zero-length intervals: collapse them on the
     # map side before the per-machine window sorts each machine's events.
-    events = me.select("machine_id", "event_type", "cpus", "memory", t.alias("t")).distinct()
+    events = me.select("machine_id", "event_type", "cpus", "memory", "time_us", t.alias("t")).distinct()
     intervals = events.select(
         "machine_id",
         F.last(state_code, ignorenulls=True).over(running).alias("state"),
@@ -159,16 +159,16 @@ def capacity_timeline(me: DataFrame, window_start_us: int = TRACE_WINDOW_START_U
     needs no large window. Hours without events carry the previous value.
     """
     t = F.least(F.greatest(F.col("time_us"), F.lit(window_start_us)), F.lit(window_end_us))
-    w = Window.partitionBy("machine_id").orderBy("t", "event_type", "cpus", "memory")
+    w = Window.partitionBy("machine_id").orderBy("time_us", "event_type", "cpus", "memory")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     state_code = F.when(F.col("event_type").isin(MACHINE_ADD, MACHINE_REMOVE), F.col("event_type"))
     up = F.last(state_code, ignorenulls=True).over(running) == MACHINE_ADD
     # Exact repeats are collapsed with a count first, so a machine with very
     # many repeated rows costs one row per distinct event in the window.
-    events = (me.select("machine_id", "event_type", "cpus", "memory", t.alias("t"))
-              .groupBy("machine_id", "event_type", "cpus", "memory", "t").agg(F.count(F.lit(1)).alias("n")))
+    events = (me.select("machine_id", "event_type", "cpus", "memory", "time_us", t.alias("t"))
+              .groupBy("machine_id", "event_type", "cpus", "memory", "time_us", "t").agg(F.count(F.lit(1)).alias("n")))
     contrib = events.select(
-        "machine_id", "t", "event_type", "cpus", "memory", "n",
+        "machine_id", "time_us", "t", "event_type", "cpus", "memory", "n",
         F.when(up, F.coalesce(F.last("cpus", ignorenulls=True).over(running), F.lit(0.0))).otherwise(0.0).alias("c"),
         F.when(up, F.coalesce(F.last("memory", ignorenulls=True).over(running), F.lit(0.0))).otherwise(0.0).alias("m"),
         F.when(up, F.lit(1)).otherwise(F.lit(0)).alias("u"))

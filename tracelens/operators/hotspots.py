@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions import approx_order_statistics, exact_order_statistics, floor_div, salted_join
+from tracelens.functions import approx_order_statistics, exact_order_statistics, floor_div
 from tracelens.sources.schemas import EVICT, TIME_AFTER_WINDOW, TIME_BEFORE_WINDOW
 
 HOT_PERCENTS = (99, 90, 50)
@@ -29,9 +29,16 @@ def machine_mean_cpu(tu: DataFrame) -> DataFrame:
     left out. Stating that filter here keeps every use of the machine means
     in one plan identical -- a join on machine id would otherwise push the
     same filter into only some of them -- so Spark computes them once.
+
+    Rates are summed as decimals, which give the same sum in any order, so
+    every use sees the same mean to the last bit. Rates that no decimal can
+    hold (NaN, infinite, a billion or more) decide the mean as doubles.
     """
+    plain = F.abs("cpu_rate") < 1e9
+    exact = F.sum(F.when(plain, F.col("cpu_rate").cast("decimal(38,18)"))).cast("double")
+    other = F.sum(F.when(~plain, F.col("cpu_rate")))
     return (tu.where(F.col("cpu_rate").isNotNull() & F.col("machine_id").isNotNull()).groupBy("machine_id")
-            .agg(F.avg("cpu_rate").alias("mean_cpu")))
+            .agg((F.coalesce(other, exact) / F.count("cpu_rate")).alias("mean_cpu")))
 
 
 def machine_cpu_thresholds(tu: DataFrame, percents: Sequence[int] = HOT_PERCENTS) -> DataFrame:
@@ -60,16 +67,13 @@ def hot_machines(tu: DataFrame, percents: Sequence[int] = HOT_PERCENTS) -> DataF
 def hot_machine_events(te: DataFrame, tu: DataFrame, percent: int = 99) -> DataFrame:
     """Every task event on the machines of one cohort, columns unchanged.
 
-    A left semi join on machine id. The busiest machine can hold a large
-    share of all task events, repeated rows included, so the join is
-    salted by row position: event rows are spread over salt buckets and the
-    cohort (at most one row per machine) is repeated per bucket, keeping
-    that machine's rows off a single task. Pass ``te`` as read from its
-    files, where row positions are stable.
+    A left semi join with a broadcast of the cohort's machine ids alone: eight
+    bytes for each machine in the top percents, whatever the number of events.
+    The events stay where they are read, so a busy machine loads no single task.
     """
     cohort = hot_machines(tu, [percent]).select("machine_id")
     events = te.where(F.col("machine_id").isNotNull())
-    return salted_join(events, cohort, ["machine_id"], "left_semi", spread_copies=True).select(*te.columns)
+    return events.join(F.broadcast(cohort), "machine_id", "left_semi").select(*te.columns)
 
 
 def hot_machine_event_distribution(te: DataFrame, tu: DataFrame,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelens.functions import floor_div
 from tracelens.sources.schemas import (
     END_EVENTS, EVICT, FAIL, FINISH, KILL, LOST, MACHINE_REMOVE, SCHEDULE, SUBMIT,
     TIME_AFTER_WINDOW, TIME_BEFORE_WINDOW,
@@ -33,36 +34,31 @@ def job_durations(je: DataFrame) -> DataFrame:
                     F.col("end.event_type").alias("end_event")))
 
 
-HOT_TASK_ROWS = 100_000
+HOUR_US = 3_600_000_000
 
 
-def task_wait_times(te: DataFrame, hot_task_rows: int = HOT_TASK_ROWS) -> DataFrame:
+def task_wait_times(te: DataFrame) -> DataFrame:
     """Per task: first in-window submission to the first scheduling at or after it.
 
-    One aggregation gives each task's first submission and its number of
-    schedule rows. The task's distinct schedule times are then joined back
-    on the task key. Tasks with more than ``hot_task_rows`` schedule rows --
-    at most (schedule rows / hot_task_rows) of them, so a bounded table --
-    are joined by broadcast; all other tasks by a shuffled join that no
-    longer holds any hot key.
+    Schedule rows are first reduced to the earliest of each task and hour,
+    which decides all hours after that of the submission. Only within that
+    hour do single schedule times count, and they are joined on task and hour.
     """
     submit = (F.col("event_type") == SUBMIT) & (F.col("time_us") > TIME_BEFORE_WINDOW) & (
         F.col("time_us") < TIME_AFTER_WINDOW)
     schedule = (F.col("event_type") == SCHEDULE) & (F.col("time_us") < TIME_AFTER_WINDOW)
-    per_task = (te.where(submit | schedule).groupBy(*TASK_KEY)
-                .agg(F.min(F.when(submit, F.col("time_us"))).alias("first_submit_us"),
-                     F.count_if(schedule).alias("n_schedule_rows"))
-                .where(F.col("first_submit_us").isNotNull()))
-    schedules = te.where(schedule).select(*TASK_KEY, F.col("time_us").alias("t")).distinct()
-
-    hot = per_task.where(F.col("n_schedule_rows") > hot_task_rows).select(*TASK_KEY, "first_submit_us")
-    cold = per_task.where(F.col("n_schedule_rows") <= hot_task_rows).select(*TASK_KEY, "first_submit_us")
-    hot_pairs = schedules.join(F.broadcast(hot), TASK_KEY)
-    cold_pairs = (schedules.join(F.broadcast(hot.select(*TASK_KEY)), TASK_KEY, "left_anti")
-                  .join(cold, TASK_KEY))
-    pairs = hot_pairs.unionByName(cold_pairs).where(F.col("t") >= F.col("first_submit_us"))
-    first = pairs.groupBy(*TASK_KEY, "first_submit_us").agg(F.min("t").alias("first_schedule_us"))
-    return first.select(*TASK_KEY, "first_submit_us", "first_schedule_us",
+    hour = floor_div("time_us", HOUR_US).alias("hour")
+    first = te.where(submit).groupBy(*TASK_KEY).agg(F.min("time_us").alias("first_submit_us"))
+    first = first.withColumn("submit_hour", floor_div("first_submit_us", HOUR_US))
+    schedules = te.where(schedule).select(*TASK_KEY, hour, F.col("time_us").alias("t"))
+    later = (schedules.groupBy(*TASK_KEY, "hour").agg(F.min("t").alias("t"))
+             .join(first, TASK_KEY).where(F.col("hour") > F.col("submit_hour")))
+    same = (schedules.distinct().join(first.withColumnRenamed("submit_hour", "hour"), [*TASK_KEY, "hour"])
+            .where(F.col("t") >= F.col("first_submit_us")))
+    columns = [*TASK_KEY, "first_submit_us", "t"]
+    waits = (later.select(*columns).union(same.select(*columns))
+             .groupBy(*TASK_KEY, "first_submit_us").agg(F.min("t").alias("first_schedule_us")))
+    return waits.select(*TASK_KEY, "first_submit_us", "first_schedule_us",
                         (F.col("first_schedule_us") - F.col("first_submit_us")).alias("wait_us"))
 
 

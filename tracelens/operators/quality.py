@@ -8,6 +8,8 @@ stacked into a long result.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,7 +61,9 @@ def out_of_domain_codes(tables: Mapping[str, DataFrame]) -> DataFrame:
         cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("value"),
                                    F.lit(lo).alias("lo"), F.lit(hi).alias("hi"))
                           for c, (lo, hi) in domains.items()])
-        bad = (tables[name].select(F.explode(cells).alias("x")).select("x.*")
+        # Clean rows, nearly all, end at the scan.
+        any_bad = reduce(or_, [(F.col(c) < lo) | (F.col(c) > hi) for c, (lo, hi) in domains.items()])
+        bad = (tables[name].where(any_bad).select(F.explode(cells).alias("x")).select("x.*")
                .where(F.col("value").isNotNull() & ((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi")))))
         parts.append(bad.groupBy(F.lit(name).alias("table_name"), "column_name", "value")
                      .agg(F.count(F.lit(1)).alias("n_rows")))

@@ -112,7 +112,7 @@ def eviction_rate_by_priority(te: DataFrame) -> DataFrame:
 
     One scan: counts per (task, priority) carry an evicted flag; a
     per-task hash aggregation keeps the modal priority (count and value
-    packed in one bigint) and whether any row was an eviction; then a
+    packed in one decimal) and whether any row was an eviction; then a
     per-priority count.
     """
     per_value = te.groupBy("job_id", "task_index", "priority").agg(

@@ -8,7 +8,7 @@ a one-to-one join of two tables already hash-partitioned on the task key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.functions import floor_div, modal_value
@@ -75,7 +75,7 @@ def priority_mean_cpu(te: DataFrame, tu: DataFrame) -> DataFrame:
         F.sum("mean_cpu_usage").alias("total_cpu"))
 
 
-def approx_task_usage_quantiles(te: DataFrame, tu: DataFrame, accuracy: int = 100000) -> DataFrame:
+def approx_task_usage_quantiles(te: DataFrame, tu: DataFrame, accuracy: int = 5000) -> DataFrame:
     """Per priority: exact task count, sketch median and 95th percentile usage."""
     return task_priority_vs_usage(te, tu).groupBy("priority").agg(
         F.count(F.lit(1)).alias("n_tasks"),
@@ -84,10 +84,13 @@ def approx_task_usage_quantiles(te: DataFrame, tu: DataFrame, accuracy: int = 10
 
 
 def _pearson(x: str, y: str):
-    n = F.count(F.lit(1))
-    cov = F.covar_pop(x, y)
-    vx, vy = F.var_pop(x), F.var_pop(y)
-    return n, cov, vx, vy
+    """Count, covariance and variances; a column whose means differ by rounding alone has variance 0."""
+
+    def variance(c: str) -> Column:
+        spread = F.var_pop(c)
+        return F.when(F.sqrt(spread) <= 1e-12 * F.max(F.abs(c)), F.lit(0.0)).otherwise(spread)
+
+    return F.count(F.lit(1)), F.covar_pop(x, y), variance(x), variance(y)
 
 
 def request_usage_correlation(te: DataFrame, tu: DataFrame) -> DataFrame:

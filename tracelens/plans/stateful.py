@@ -11,6 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracelens.sources.incremental import ANY_AGE
 from tracelens.sources.csv_shards import read_loaded
 from tracelens.sources.incremental import run_incremental_load
 from tracelens.sources.schemas import SCHEMAS
@@ -56,7 +57,7 @@ def machine_attribute_snapshot(spark: SparkSession, batches: Iterable[DataFrame]
 
 
 def _table_stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None):
-    reader = spark.readStream.schema(SCHEMAS[table])
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     return reader.parquet(source_dir)

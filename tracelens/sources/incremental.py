@@ -22,10 +22,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tracelens.sources.csv_shards import classify, csv_options, raw_schema
 
 
+# Spark skips files that are older than this beside the newest one seen; copies may keep any file time.
+ANY_AGE = "36500d"
+
+
 def shard_stream(spark: SparkSession, source_glob: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw shard rows with the path of the shard they came from."""
-    reader = spark.readStream.schema(raw_schema(table)).options(**csv_options())
+    reader = spark.readStream.schema(raw_schema(table)).options(**csv_options()).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     raw = reader.csv(source_glob)
