@@ -44,6 +44,18 @@ def test_task_events_quarantine(spark, tmp_path):
     assert {r.raw_fields[2] for r in bad} == {"10", "x1"}
 
 
+def test_rows_with_too_many_fields_are_set_aside_whole(spark, tmp_path):
+    # Invented rows: the second has a comma inside its value, the third lacks its last field.
+    root = str(tmp_path / "raw")
+    _write(root, "machine_attributes", ["0,1,attr,v,0\n1,1,attr,a,b,0\n2,1,attr,v\n"])
+    loaded = csv_shards.load_table(spark, csv_shards.shard_glob(root, "machine_attributes"),
+                                   "machine_attributes", str(tmp_path / "loaded"))
+    bad = [r.raw_fields for r in loaded.quarantine(spark).collect()]
+    assert ["1", "1", "attr", "a", "b", "0"] in bad
+    assert 0 in [r.time_us for r in loaded.typed(spark).collect()]
+    assert len(bad) + loaded.typed(spark).count() == 3
+
+
 def test_usage_rows_with_19_fields(spark, tmp_path):
     # Invented rows in the older 19-field layout and the 20-field layout.
     old = "0,300,1,0,9,0.5,,,,,,,,,,,,,1\n"

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from tracelens.operators import models, usage
 from tracelens.plans import jobs
+from tracelens.sources.tables import read_table
 
 BATCH_JOBS = [
     "cpu_capacity_distribution", "capacity_removal_summary", "distinct_machines_per_capacity_pair",
@@ -73,3 +75,12 @@ def test_hot_machine_queries_scan_usage_once(spark, data_dir, name):
     final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert len(re.findall(r"FileScan parquet [^\n]*task_usage", final)) == 1
     assert len(re.findall(r"FileScan parquet [^\n]*task_events", final)) == 1
+
+
+def test_slot_pairs_and_task_profiles_aggregate_by_hash(spark, data_dir):
+    te = read_table(spark, f"{data_dir}/sf0.01", "task_events")
+    tu = read_table(spark, f"{data_dir}/sf0.01", "task_usage")
+    for df in (usage.slot_request_usage_pairs(te, tu), models.task_profiles(te)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan
+    assert models.task_profiles(te)._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1

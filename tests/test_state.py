@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from tracelens.plans import stateful
-from tracelens.sources.state_table import StateTable, committed_versions
+from tracelens.sources.state_table import StateTable, committed_parts, live_parts
 from tracelens.sources.tables import read_table
 from tracelens.streaming.keyed_upsert import read_summary
 from tracelens.streaming.summaries import JOB_STATE, MACHINE_STATE, TASK_STATE
@@ -36,7 +36,7 @@ def test_replayed_version_is_not_applied_twice(spark, data_dir, tmp_path):
     table.upsert(spark, MACHINE_STATE.partials(first), version=0)
     table.upsert(spark, MACHINE_STATE.partials(second), version=1)
     table.upsert(spark, MACHINE_STATE.partials(second), version=1)
-    assert sorted(committed_versions(spark, path)) == [0, 1]
+    assert sorted(committed_parts(spark, path)) == ["v0", "v1"]
     assert _bag(read_summary(spark, MACHINE_STATE, path)) == _bag(lifecycle.machine_current_state(me))
 
 
@@ -45,7 +45,7 @@ def test_uncommitted_folder_is_ignored(spark, data_dir, tmp_path):
     path = str(tmp_path / "state")
     table = StateTable(path, MACHINE_STATE.merge)
     table.upsert(spark, MACHINE_STATE.partials(me), version=0)
-    os.makedirs(f"{path}/delta=000000000001-crashed")
+    os.makedirs(f"{path}/0-000000000001-v1--crashed")
     assert table.latest_version(spark) == 0
 
 
@@ -83,17 +83,44 @@ def test_rerun_with_pinned_versions_counts_once(spark, data_dir, tmp_path):
     assert _bag(again) == _bag(lifecycle.task_current_state(te))
 
 
-def test_deltas_and_compaction_give_the_merged_state(spark, data_dir, tmp_path):
+def test_levels_of_merged_batches_give_the_merged_state(spark, data_dir, tmp_path):
     te = read_table(spark, f"{data_dir}/odd", "task_events")
     parts = te.randomSplit([1.0] * 7, seed=4)
     path = str(tmp_path / "s")
-    table = StateTable(path, TASK_STATE.merge, compact_every=3)
+    table = StateTable(path, TASK_STATE.merge, merge_every=2)
     for i, part in enumerate(parts):
         table.upsert(spark, TASK_STATE.partials(part), version=i)
-    kinds = {v: kind for v, (kind, _) in committed_versions(spark, path).items()}
-    assert kinds == {0: "base", 1: "delta", 2: "delta", 3: "base", 4: "delta", 5: "delta", 6: "base"}
+    # Seven batches: four merged twice, two merged once, one as it came.
+    assert [(p.level, p.version) for p in live_parts(committed_parts(spark, path))] == [(2, 3), (1, 5), (0, 6)]
     assert _bag(TASK_STATE.view(table.read(spark))) == _bag(lifecycle.task_current_state(te))
     # Reading as of an older version merges only what was committed before it.
     assert _bag(TASK_STATE.view(table.read(spark, before=5))) == _bag(
         lifecycle.task_current_state(parts[0].unionByName(parts[1]).unionByName(parts[2])
                                      .unionByName(parts[3]).unionByName(parts[4])))
+
+
+def _machine_table(path):
+    return StateTable(path, MACHINE_STATE.merge, merge_every=2)
+
+
+def test_versions_in_any_order_all_count(spark, data_dir, tmp_path):
+    me = read_table(spark, f"{data_dir}/odd", "machine_events")
+    path = str(tmp_path / "s")
+    for version, part in zip((5, 9, 2), me.randomSplit([1.0] * 3, seed=6), strict=True):
+        _machine_table(path).upsert(spark, MACHINE_STATE.partials(part), version=version)
+    assert _bag(read_summary(spark, MACHINE_STATE, path)) == _bag(lifecycle.machine_current_state(me))
+
+
+def test_writers_that_pick_the_same_version_both_count(spark, data_dir, tmp_path):
+    me = read_table(spark, f"{data_dir}/odd", "machine_events")
+    path = str(tmp_path / "s")
+    table = _machine_table(path)
+    first, second, third = me.randomSplit([1.0] * 3, seed=8)
+    # Both writers saw an empty table, and each then merged its own batch with the third one.
+    for name, part in (("a", first), ("b", second), ("c", third)):
+        table._write(MACHINE_STATE.partials(part), 0, 0, name, [])
+    parts = committed_parts(spark, path)
+    for name in ("a", "b"):
+        table._write(table._merged(spark, [parts[name], parts["c"]]), 1, 0, f"m{name}", [name, "c"])
+    assert [p.id for p in live_parts(committed_parts(spark, path))] == ["b", "ma"]
+    assert _bag(read_summary(spark, MACHINE_STATE, path)) == _bag(lifecycle.machine_current_state(me))

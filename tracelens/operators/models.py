@@ -15,10 +15,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.functions import modal_value
+from tracelens.functions.aggregates import pack_count_value, unpack_value
 from tracelens.sources.schemas import END_EVENTS, EVICT
 
 TASK_KEY = ["job_id", "task_index"]
@@ -62,11 +62,28 @@ def fit_eviction_model(te: DataFrame, reg_param: float = 0.01) -> PipelineModel:
 
 
 def task_profiles(te: DataFrame) -> DataFrame:
-    """Per task: modal priority, modal class and mean requests."""
-    prio = modal_value(te, TASK_KEY, "priority")
-    cls = modal_value(te, TASK_KEY, "scheduling_class")
-    reqs = te.groupBy(*TASK_KEY).agg(*[F.avg(r).alias(r) for r in REQUESTS])
-    return prio.join(cls, TASK_KEY).join(reqs, TASK_KEY)
+    """Per task: modal priority, modal class and mean requests, from one scan.
+
+    Events are first reduced to counts and request sums per task, priority
+    and class. Grouping sets then add these up per priority and per class.
+    """
+    sums = [F.sum(r).alias(r) for r in REQUESTS] + [F.count(r).alias(f"{r}_n") for r in REQUESTS]
+    counts = te.groupBy(*TASK_KEY, "priority", "scheduling_class").agg(F.count(F.lit(1)).alias("n"), *sums)
+    key = [F.col(k) for k in TASK_KEY]
+    sets = [[*key, F.col("priority")], [*key, F.col("scheduling_class")]]
+    again = [F.sum(c).alias(c) for c in ("n", *REQUESTS, *(f"{r}_n" for r in REQUESTS))]
+    per_value = counts.groupingSets(sets, *key, "priority", "scheduling_class").agg(
+        F.grouping("scheduling_class").alias("of_priority"), *again)
+    of_priority = F.col("of_priority") == 1
+
+    def mode(rows: Column, value: str) -> Column:
+        return F.max(F.when(rows & F.col(value).isNotNull(), pack_count_value(F.col("n"), F.col(value)))).alias(value)
+
+    # Either grouping holds every event once; the requests are read from one of them.
+    totals = [F.sum(F.when(of_priority, F.col(c))).alias(c) for r in REQUESTS for c in (r, f"{r}_n")]
+    best = per_value.groupBy(*TASK_KEY).agg(mode(of_priority, "priority"), mode(~of_priority, "scheduling_class"), *totals)
+    return best.select(*TASK_KEY, *[unpack_value(F.col(c), "int").alias(c) for c in ("priority", "scheduling_class")],
+                       *[F.try_divide(F.col(r), F.col(f"{r}_n")).alias(r) for r in REQUESTS])
 
 
 def score_tasks(model: PipelineModel, profiles: DataFrame) -> DataFrame:

@@ -136,20 +136,25 @@ def slot_cpu_observations(te: DataFrame, tu: DataFrame) -> DataFrame:
 def slot_request_usage_pairs(te: DataFrame, tu: DataFrame) -> DataFrame:
     """Slots holding exactly two CPU observations, as an ordered value pair.
 
-    One grouped aggregation with constant state -- a row count, a request
-    count and the min and max of (source, time, cpu) -- so the slot of
-    pending tasks (NULL machine), which is very large, is combined on the
-    map side instead of being gathered into a list.
+    A request comes before a usage sample; two of a kind are ordered by time,
+    then value, NULLs first. One hash aggregation with constant state per
+    slot decides this, so the slot of pending tasks (NULL machine), which is
+    very large, is combined on the map side and neither table is sorted.
     """
-    obs = slot_cpu_observations(te, tu)
-    key = F.struct("source", "time_us", "cpu")
+    obs = slot_cpu_observations(te, tu).withColumn("at", F.coalesce("time_us", F.lit(-(1 << 63)).cast("long")))
     per_slot = obs.groupBy(*SLOT_KEY).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("source") == 0).alias("n_requests"),
-        F.min(key).alias("lo"), F.max(key).alias("hi"))
+        F.max(F.when(F.col("source") == 0, F.col("cpu"))).alias("request"),
+        F.max(F.when(F.col("source") == 1, F.col("cpu"))).alias("usage"),
+        F.min("at").alias("start"), F.max("at").alias("end"),
+        F.min_by("cpu", "at").alias("early"), F.max_by("cpu", "at").alias("late"),
+        F.count("cpu").alias("n_cpu"), F.min("cpu").alias("low"), F.max("cpu").alias("high"))
+    mixed, apart = F.col("n_requests") == 1, F.col("start") < F.col("end")
+    first = F.when(mixed, F.col("request")).when(apart, F.col("early")).when(F.col("n_cpu") == 2, F.col("low"))
+    second = F.when(mixed, F.col("usage")).when(apart, F.col("late")).otherwise(F.col("high"))
     return per_slot.where(F.col("n") == 2).select(
-        "machine_id", "task_index", F.col("lo.cpu").alias("first_cpu"), F.col("hi.cpu").alias("second_cpu"),
-        "n_requests")
+        "machine_id", "task_index", first.alias("first_cpu"), second.alias("second_cpu"), "n_requests")
 
 
 def sorted_slot_pairs(te: DataFrame, tu: DataFrame) -> DataFrame:

@@ -65,7 +65,7 @@ def main_trace_analysis(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("priority") <= scheduling.LOW_PRIORITY_MAX, F.col("n_events"))).alias("low"),
         F.sum("n_events").alias("all"))
     class_key = F.concat(F.lit("scheduling_class="), F.coalesce(F.col("scheduling_class").cast("string"), F.lit("NULL")))
-    # One pass over the slot pairs gives both question-7 sections.
+    # The slot pairs themselves, then one pass over them for their counts and range.
     pairs = usage.slot_request_usage_pairs(te, tu)
     complete = F.col("first_cpu").isNotNull() & F.col("second_cpu").isNotNull()
     pair_stats = pairs.agg(
@@ -91,6 +91,7 @@ def main_trace_analysis(spark: SparkSession, root: str) -> DataFrame:
                + [("q7_slot_pair_range", name, F.lit(None), F.col(field))
                   for name, field in (("low_first", "lo.first_cpu"), ("low_second", "lo.second_cpu"),
                                       ("high_first", "hi.first_cpu"), ("high_second", "hi.second_cpu"))]),
+        _rows(pairs.where(complete), "q7_slot_pair", ["first_cpu", "second_cpu"], ["machine_id", "task_index"]),
         _rows(capacity.cpu_memory_distribution(me), "ext_cpu_memory", ["n_events"], ["cpus", "memory"]),
     ])
 

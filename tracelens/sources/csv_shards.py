@@ -10,7 +10,7 @@ Two entry points:
 * ``scan_*`` / :func:`scan_table` read shards straight into the declared
   schema: an empty or non-numeric field becomes NULL and every row stays.
 * :func:`load_table` is the ingestion job: rows missing a mandatory field
-  are set aside in a quarantine with their shard name, the rest written as
+  or holding too many fields are set aside in a quarantine with their shard name, the rest written as
   a typed Parquet table. Both land in one write, partitioned by
   ``load_status``, so the shards are read and parsed exactly once.
 """
@@ -28,6 +28,8 @@ from tracelens.sources.schemas import MANDATORY, SCHEMAS, SHARD_PATTERN
 STATUS_OK = "ok"
 STATUS_QUARANTINE = "quarantine"
 LOAD_EXTRA_COLUMNS = ("shard", "raw_fields")
+# Holds the full text of lines whose number of fields is not the declared one.
+ODD_LINE = "_odd_line"
 
 
 def shard_glob(root: str, table: str) -> str:
@@ -64,14 +66,19 @@ def _typed(field: T.StructField) -> Column:
     return raw.try_cast(field.dataType).alias(field.name)
 
 
+def line_schema(table: str) -> T.StructType:
+    """The declared fields as strings, and the text of lines with more or fewer of them."""
+    return T.StructType([*raw_schema(table).fields, T.StructField(ODD_LINE, T.StringType(), True)])
+
+
 def typed_columns(table: str) -> list[Column]:
     """Expressions turning the raw string fields into the declared types."""
     return [_typed(f) for f in SCHEMAS[table].fields]
 
 
 def read_raw(spark: SparkSession, paths: str | list[str], table: str) -> DataFrame:
-    """Raw string fields of every shard row, plus the shard's path."""
-    reader = spark.read.schema(raw_schema(table)).options(**csv_options())
+    """Raw string fields of every shard row, its text if the fields are too many or few, and the shard's path."""
+    reader = spark.read.schema(line_schema(table)).options(**csv_options(), columnNameOfCorruptRecord=ODD_LINE)
     raw = reader.csv(paths)
     return raw.select("*", F.col("_metadata.file_path").alias("shard"))
 
@@ -110,12 +117,17 @@ def classify(raw: DataFrame, table: str) -> DataFrame:
     """Typed columns, the shard, the raw fields of bad rows, and a load status.
 
     A row is quarantined when a mandatory field is empty or does not parse
-    as its declared type; its original strings are kept in ``raw_fields``.
+    as its declared type, or when it has more fields than declared, since a
+    separator inside a value shifts the fields after it. All of its original
+    strings are kept in ``raw_fields``. A row may lack trailing fields.
     """
     fields = SCHEMAS[table].fields
-    typed = raw.select(*typed_columns(table), "shard",
-                       F.array(*[F.col(f.name) for f in fields]).alias("_raw"))
-    bad = F.lit(False)
+    pieces = F.transform(F.split(F.col(ODD_LINE), ",", -1), lambda x: F.nullif(x, F.lit("")))
+    too_many = F.coalesce(F.size(F.split(F.col(ODD_LINE), ",", -1)) > len(fields), F.lit(False))
+    declared = F.array(*[F.col(f.name) for f in fields])
+    typed = raw.select(*typed_columns(table), "shard", too_many.alias("_too_many"),
+                       F.when(too_many, pieces).otherwise(declared).alias("_raw"))
+    bad = F.col("_too_many")
     for c in MANDATORY[table]:
         bad = bad | F.col(c).isNull()
     return typed.select(

@@ -9,7 +9,7 @@ restarted query re-runs that batch from the same shard list. Each shard is
 therefore loaded once, whatever stops and restarts happen.
 
 Rows are classified as in :func:`tracelens.sources.csv_shards.load_table`
-(quarantine partition for rows missing a mandatory field), so the same
+(quarantine partition for rows that break the declared layout), so the same
 readers serve both loaders.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracelens.sources.csv_shards import classify, csv_options, raw_schema
+from tracelens.sources.csv_shards import ODD_LINE, classify, csv_options, line_schema
 
 
 # Spark skips files that are older than this beside the newest one seen; copies may keep any file time.
@@ -29,7 +29,8 @@ ANY_AGE = "36500d"
 def shard_stream(spark: SparkSession, source_glob: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of raw shard rows with the path of the shard they came from."""
-    reader = spark.readStream.schema(raw_schema(table)).options(**csv_options()).option("maxFileAge", ANY_AGE)
+    options = csv_options() | {"columnNameOfCorruptRecord": ODD_LINE, "maxFileAge": ANY_AGE}
+    reader = spark.readStream.schema(line_schema(table)).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(int(max_files_per_trigger)))
     raw = reader.csv(source_glob)

@@ -1,23 +1,26 @@
 """Keyed current-state tables kept up to date by merging batches.
 
-Spark's built-in file sources have no MERGE, so a state table is a log of
-immutable Parquet folders, one per version: ``<path>/delta=<n>-<attempt>``
-holds only the rows of batch ``n`` (one per key it touched), and every
-``compact_every``-th version is instead a ``base=<n>-<attempt>`` folder
-holding the whole merged state. An upsert therefore writes in proportion to
-its batch, except for the periodic compaction. Readers take the newest base
-and the deltas after it and reduce them by key with the table's associative
-``merge``.
-
-Spark's job commit writes ``_SUCCESS`` last, so only committed folders are
-read; a crashed upsert leaves an uncommitted folder that is never read and
-never overwritten. Passing the micro-batch id as the version makes an
-upsert idempotent: a version that already committed is not written again.
-Nothing is ever deleted.
+Spark's built-in file sources have no MERGE, so a state table is a set of
+immutable Parquet folders. Every batch adds a folder with one row per key it
+touched. Once ``merge_every`` folders of a level exist, they are merged into
+one of the next level, so a row is rewritten once per level: a number of
+times that grows with the logarithm of the batches, not with their number.
+Readers reduce the folders that no merge replaces with the table's
+associative ``merge``.
+
+A folder's name says what it holds: level, version, id, the ids of the
+folders it merges, and the attempt. Spark's job commit writes ``_SUCCESS``
+last, so one listing finds the committed folders, and an attempt that
+crashed is never read. A batch with a given version, such as a stream's
+micro-batch, has its version as its id and counts once however often it is
+written; any other batch has an id of its own, so writers that pick the same
+version both count, and versions may arrive in any order. Nothing is ever
+deleted.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -25,29 +28,47 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 Merge = Callable[[DataFrame], DataFrame]
-KINDS = ("base", "delta")
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def committed_versions(spark: SparkSession, path: str) -> dict[int, tuple[str, str]]:
-    """Committed versions under ``path``: version number -> (kind, folder)."""
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
-        return {}
-    out = {}
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        kind, _, rest = name.partition("=")
-        if status.isDirectory() and kind in KINDS and rest:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                number = int(rest.split("-", 1)[0])
-                out.setdefault(number, (kind, status.getPath().toString()))
-    return out
+@dataclass(frozen=True)
+class Part:
+    """A committed folder: a batch (level 0), or the merge of the parts in ``inputs``."""
+
+    level: int
+    version: int
+    id: str
+    inputs: tuple[str, ...]
+    folder: str
+
+
+def committed_parts(spark: SparkSession, path: str) -> dict[str, Part]:
+    """The committed parts under ``path`` by id; of repeated attempts, one."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/*/_SUCCESS")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = sorted(status.getPath().getParent().toString() for status in fs.globStatus(pattern) or [])
+    parts = {}
+    for folder in folders:
+        level, version, part_id, inputs, _ = folder.rsplit("/", 1)[1].split("-")
+        parts.setdefault(part_id, Part(int(level), int(version), part_id, tuple(filter(None, inputs.split("."))), folder))
+    return parts
+
+
+def live_parts(parts: dict[str, Part]) -> list[Part]:
+    """Parts that together hold every batch exactly once, oldest first.
+
+    Two writers may merge overlapping sets of parts. Only one such merge is
+    used; what the other alone held is read from its inputs.
+    """
+    def batches(part: Part) -> set[str]:
+        return set().union(*(batches(parts[i]) for i in part.inputs)) if part.inputs else {part.id}
+
+    live, held = [], set()
+    for part in sorted(parts.values(), key=lambda p: (-p.level, p.id)):
+        own = batches(part)
+        if held.isdisjoint(own):
+            held |= own
+            live.append(part)
+    return sorted(live, key=lambda p: (p.version, p.id))
 
 
 @dataclass(frozen=True)
@@ -56,22 +77,16 @@ class StateTable:
 
     path: str
     merge: Merge
-    compact_every: int = 8
+    merge_every: int = 8
 
-    def latest_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        versions = [v for v in committed_versions(spark, self.path) if before is None or v < before]
-        return max(versions) if versions else None
+    def latest_version(self, spark: SparkSession) -> int | None:
+        return max((p.version for p in committed_parts(spark, self.path).values()), default=None)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The current state (as of versions older than ``before`` if given)."""
-        entries = {v: e for v, e in committed_versions(spark, self.path).items() if before is None or v < before}
-        if not entries:
-            return None
-        bases = [v for v, (kind, _) in entries.items() if kind == "base"]
-        start = max(bases) if bases else min(entries)
-        folders = [folder for v, (_, folder) in sorted(entries.items()) if v >= start]
-        rows = spark.read.parquet(*folders)
-        return rows if len(folders) == 1 else self.merge(rows)
+        parts = committed_parts(spark, self.path)
+        live = live_parts({i: p for i, p in parts.items() if before is None or p.version < before})
+        return self._merged(spark, live) if live else None
 
     def upsert(self, spark: SparkSession, partials: DataFrame, version: int | None = None) -> int:
         """Add a batch of per-key rows to the table; returns its version.
@@ -79,16 +94,31 @@ class StateTable:
         ``partials`` must hold at most one row per key, as a grouped
         aggregation or a stream's updated keys do.
         """
-        committed = committed_versions(spark, self.path)
+        parts = committed_parts(spark, self.path)
         if version is None:
-            version = max(committed) + 1 if committed else 0
-        elif version in committed:
-            return version
-        if version % self.compact_every == 0:
-            previous = self.read(spark, before=version)
-            rows = partials if previous is None else self.merge(previous.unionByName(partials))
-            kind = "base"
+            version, part_id = max((p.version for p in parts.values()), default=-1) + 1, uuid.uuid4().hex[:12]
         else:
-            rows, kind = partials, "delta"
-        rows.write.parquet(f"{self.path.rstrip('/')}/{kind}={version:012d}-{uuid.uuid4().hex[:8]}")
+            part_id = f"v{version}"
+        if part_id not in parts:
+            self._write(partials, 0, version, part_id, [])
+            self._merge_full_levels(spark)
         return version
+
+    def _merged(self, spark: SparkSession, parts: list[Part]) -> DataFrame:
+        rows = spark.read.parquet(*[p.folder for p in parts])
+        return rows if len(parts) == 1 else self.merge(rows)
+
+    def _write(self, rows: DataFrame, level: int, version: int, part_id: str, inputs: list[str]) -> None:
+        name = f"{level}-{version:012d}-{part_id}-{'.'.join(inputs)}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.path.rstrip('/')}/{name}")
+
+    def _merge_full_levels(self, spark: SparkSession) -> None:
+        level = 0
+        while True:
+            same = [p for p in live_parts(committed_parts(spark, self.path)) if p.level == level][:self.merge_every]
+            if len(same) < self.merge_every:
+                return
+            inputs = [p.id for p in same]
+            part_id = "m" + hashlib.sha256(".".join(inputs).encode()).hexdigest()[:12]
+            self._write(self._merged(spark, same), level + 1, max(p.version for p in same), part_id, inputs)
+            level += 1
