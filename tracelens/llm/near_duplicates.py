@@ -6,8 +6,8 @@ texts agree with their probability Jaccard similarity. No arrival after the late
 matters, so most shingles stop after one. Texts that agree on a whole band of registers are candidates,
 and a candidate pair counts if the exact Jaccard similarity of its shingle sets reaches the threshold.
 
-Copies of a text are one node. In a bucket, every text is compared with one other, not with all:
-first with the smallest one, then, while texts of different classes share buckets, with others in turn.
+Copies of a text are one node. In a bucket, every text is compared with a few others, not with all: first
+with the smallest one, then, while that finds new links, with eight others from different classes at a time.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
+# Texts of a bucket that all members of other classes are compared with in one round.
+HUBS = 8
 # A pair at the threshold falls below this estimate once in about ten million.
 LEAST_ESTIMATE = SIMILARITY - 0.2
 
@@ -146,21 +148,26 @@ def duplicate_classes(docs: DataFrame, text: str = "text", threshold: float = SI
     member = signed.select("node", F.explode("buckets").alias("bucket")).distinct()
     shared = member.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     member = stored(member.join(shared, "bucket").select("bucket", "node", "hub"))
-    links = _verified(member.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), sketches, texts, threshold)
+    first = member.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    links = _verified(first, sketches, texts, threshold).select("a", "b")
     tried = 0
     while True:
-        classes = stored(components(links.select("a", "b")))
+        classes = stored(components(links))
         tried += 1
         own = member.join(classes, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("class"))
-        # Another hub for each bucket of several classes, chosen anew each time; only the other classes meet it.
-        pick = F.struct(F.xxhash64("node", "bucket", F.lit(tried)).alias("order"), "node", "class")
-        mixed = own.groupBy("bucket").agg(F.min(pick).alias("hub"), F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
-        pairs = own.join(mixed, "bucket").filter(F.col("class") != F.col("hub.class"))
+        # Other hubs for each bucket of several classes, chosen anew each time; only the other classes meet them.
+        order = F.xxhash64("node", "bucket", F.lit(tried))
+        slots = own.groupBy("bucket", F.pmod(order, F.lit(HUBS)).alias("slot")).agg(
+            F.min(F.struct(order.alias("order"), "node", "class")).alias("hub"), F.min("class").alias("low"), F.max("class").alias("high"))
+        mixed = slots.groupBy("bucket").agg(F.collect_list("hub").alias("hubs"), F.min("low").alias("low"), F.max("high").alias("high"))
+        pairs = own.join(mixed.filter("low < high").select("bucket", "hubs"), "bucket")
+        pairs = pairs.select("node", "class", F.explode("hubs").alias("hub")).filter(F.col("class") != F.col("hub.class"))
         pairs = pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
         more = _verified(pairs, sketches, texts, threshold)
         if more.isEmpty():
             return classes
-        links = links.union(more)
+        # The classes so far stand for the links that made them.
+        links = classes.filter("node <> component").select("node", "component").union(more.select("a", "b")).toDF("a", "b")
 
 
 WORDED = "[0-9A-Za-z\\x{80}-\\x{10FFFF}]"
