@@ -6,8 +6,9 @@ texts agree with their probability Jaccard similarity. No arrival after the late
 matters, so most shingles stop after one. Texts that agree on a whole band of registers are candidates,
 and a candidate pair counts if the exact Jaccard similarity of its shingle sets reaches the threshold.
 
-Copies of a text are one node. In a bucket, every text is compared with a few others, not with all: first
-with the smallest one, then, while that finds new links, with eight others from different classes at a time.
+Copies of a text are one node. In a bucket, every text is first compared with the smallest one, which ties most
+large groups together. Then all pairs of a bucket that are still in different classes are compared, in cells of
+two blocks of texts each: sketches first, and then the shingle sets of the texts whose sketches are alike.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5
 REGISTERS = BANDS * ROWS
-# Texts of a bucket that all members of other classes are compared with in one round.
-HUBS = 8
+# Texts, and shingles, in a block of a large bucket on average.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
 # A pair at the threshold falls below this estimate once in about ten million.
 LEAST_ESTIMATE = SIMILARITY - 0.2
 
@@ -77,7 +78,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bands = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
         keys = batch.column(0)
-        rows, buckets, sketches = [], [], []
+        rows, buckets, sketches, sizes = [], [], [], []
         for row, data, offsets in blocks(batch.column(1)):
             hashes, first = word_hashes(data, offsets)
             for i in range(len(offsets) - 1):
@@ -85,16 +86,19 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if not len(parts):
                     continue
                 parts, counts = np.unique(parts, return_counts=True)
-                owner = mix(signature(parts, 1 + np.log(counts)))
+                # One byte of each register is enough for both the bands and the sketch.
+                owner = mix(signature(parts, 1 + np.log(counts))).astype(np.uint8)
                 band = np.zeros(BANDS, np.uint64)
-                for column in owner.reshape(BANDS, ROWS).T:
+                for column in owner.astype(np.uint64).reshape(BANDS, ROWS).T:
                     band = mix(band * _GOLDEN + column)
                 rows.append(row + i)
                 buckets.append(mix(band + bands).view(np.int64))
-                sketches.append(owner.astype(np.uint8).tobytes())
+                sketches.append(owner.tobytes())
+                sizes.append(len(parts))
         flat = pa.array(np.concatenate(buckets) if buckets else np.zeros(0, np.int64))
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), flat)
-        yield pa.RecordBatch.from_arrays([keys.take(pa.array(rows, pa.int64())), lists, pa.array(sketches, pa.binary())], ["node", "buckets", "sketch"])
+        columns = [keys.take(pa.array(rows, pa.int64())), lists, pa.array(sketches, pa.binary()), pa.array(sizes, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "buckets", "sketch", "size"])
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,21 +110,22 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1])
 
 
-def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact Jaccard similarity of the shingle sets of each pair of texts."""
+def _sets(texts: pa.Array) -> list[np.ndarray]:
+    """The shingle set of each text."""
+    out = []
+    for _, data, offsets in blocks(texts):
+        hashes, first = word_hashes(data, offsets)
+        out += [np.unique(shingles(hashes[first[i] : first[i + 1]])) for i in range(len(offsets) - 1)]
+    return out
 
-    def sets(texts: pa.Array) -> list[np.ndarray]:
-        out = []
-        for _, data, offsets in blocks(texts):
-            hashes, first = word_hashes(data, offsets)
-            out += [np.unique(shingles(hashes[first[i] : first[i + 1]])) for i in range(len(offsets) - 1)]
-        return out
 
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Exact Jaccard similarity of the shingle sets of each pair of texts."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
             share = []
-            for a, b in zip(sets(part.column(2)), sets(part.column(3)), strict=True):
+            for a, b in zip(_sets(part.column(2)), _sets(part.column(3)), strict=True):
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 share.append(common / max(1, len(a) + len(b) - common))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(share, pa.float64())], ["a", "b", "similarity"])
@@ -137,37 +142,111 @@ def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold
     return stored(both.mapInArrow(_similar, "a long, b long, similarity double").filter(F.col("similarity") >= threshold))
 
 
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All rows of one cell at a time; rows come sorted by their cell, the first column."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = batch if rest is None else pa.Table.from_batches([rest, batch]).combine_chunks().to_batches()[0]
+        edges = np.append(0, np.flatnonzero(np.diff(rows.column(0).to_numpy())) + 1)
+        for begin, end in zip(edges[:-1], edges[1:], strict=True):
+            yield rows.slice(begin, end - begin)
+        rest = rows.slice(edges[-1])
+    if rest is not None:
+        yield rest
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of each cell whose sketch is like that of one of another class.
+
+    A pair that shares several buckets counts only in that of the lowest band.
+    """
+    for cell in _cells(batches):
+        node_class, side, band = cell.column(2).to_numpy(), cell.column(3).to_numpy(), cell.column(4)[0].as_py()
+        sketches = np.frombuffer(b"".join(cell.column(5).to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        across = side.min() != side.max()
+        found = np.zeros(len(side), bool)
+        for i in np.flatnonzero(side == side.min()):
+            others = np.flatnonzero((node_class != node_class[i]) & ((side != side[i]) if across else (np.arange(len(side)) > i)))
+            equal = sketches[others] == sketches[i]
+            likely = equal.sum(axis=1) >= LEAST_ESTIMATE * REGISTERS
+            others, equal = others[likely], equal[likely, : band * ROWS]
+            others = others[~equal.reshape(len(others), band, ROWS).all(axis=2).any(axis=1)]
+            found[others] = True
+            found[i] |= len(others) > 0
+        if found.any():
+            yield cell.select([0, 1, 2, 3]).filter(pa.array(found))
+
+
+def _new_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+    """Links that join the classes of each cell wherever two texts reach the threshold."""
+    for cell in _cells(batches):
+        node, node_class, side = (cell.column(i).to_numpy() for i in (1, 2, 3))
+        node_class, across = node_class.copy(), side.min() != side.max()
+        sets = _sets(cell.column(4))
+        size = np.array([len(s) for s in sets])
+        begin = np.cumsum(size) - size
+        distinct, number = np.unique(np.concatenate(sets), return_inverse=True)
+        inside, links = np.zeros(len(distinct), np.int64), []
+        for i in np.flatnonzero(side == side.min()):
+            others = (node_class != node_class[i]) & ((side != side[i]) if across else (np.arange(len(side)) > i))
+            if not others.any():
+                continue
+            own = number[begin[i] : begin[i] + size[i]]
+            inside[own] = 1
+            common = np.add.reduceat(inside[number], begin)
+            inside[own] = 0
+            for j in np.flatnonzero(others & (common / (size + size[i] - common) >= threshold)):
+                if node_class[j] != node_class[i]:
+                    links.append((node[i], node[j]))
+                    node_class[node_class == node_class[j]] = node_class[i]
+        if links:
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*links, strict=True)], ["a", "b"])
+
+
+def _remaining_links(member: DataFrame, classes: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` between texts that share a bucket but not yet a class.
+
+    The largest class of a bucket is not compared with itself, so its blocks only meet those of the others.
+    """
+    own = member.join(classes, "node", "left").select("bucket", "band", "node", "size", F.coalesce("component", "node").alias("class"))
+    sizes = own.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.sum("size").alias("size"))
+    sizes = sizes.groupBy("bucket").agg(F.max(F.struct("n", "size", "class")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    count = lambda n, size: F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_SHINGLES)).cast("long")
+    mixed = sizes.filter(F.col("n") > F.col("main.n")).select(
+        "bucket", F.col("main.class").alias("main"), count(F.col("main.n"), F.col("main.size")).alias("large"),
+        count(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("small"))
+    is_main, order = F.col("class") == F.col("main"), F.xxhash64("node", "bucket")
+    block = F.when(is_main, F.pmod(order, "large")).otherwise(F.col("large") + F.pmod(order, "small"))
+    placed = own.join(mixed, "bucket").select(
+        "bucket", "band", "node", "class", block.alias("block"), F.when(is_main, F.col("large")).otherwise(F.lit(0)).alias("first"), (F.col("large") + F.col("small") - 1).alias("last"))
+    met = placed.join(sketches, "node").withColumn("other", F.explode(F.sequence("first", "last")))
+    cell = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
+    met = met.select(cell.alias("cell"), "node", "class", (F.col("block") > F.col("other")).cast("int").alias("side"), "band", "sketch")
+    alike = stored(met.repartition("cell").sortWithinPartitions("cell").mapInArrow(_alike, "cell long, node long, class long, side int"))
+    bodies = texts.join(alike.select("node").distinct().hint("shuffle_hash"), "node").dropDuplicates(["node"])
+    full = alike.join(bodies, "node").select("cell", "node", "class", "side", "body")
+    return full.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda batches: _new_links(batches, threshold), "a long, b long")
+
+
 def duplicate_classes(docs: DataFrame, text: str = "text", threshold: float = SIMILARITY) -> DataFrame:
     """``node`` (fingerprint of a text) and ``component`` for every text that has a near-duplicate.
 
     Texts without words have none. Classes are the connected components of similar pairs.
     """
     texts = docs.select(text_key(F.col(f"`{text}`")).alias("node"), F.col(f"`{text}`").alias("body"))
-    signed = stored(texts.mapInArrow(_signatures, "node long, buckets array<long>, sketch binary"))
+    signed = stored(texts.mapInArrow(_signatures, "node long, buckets array<long>, sketch binary, size long"))
     sketches = signed.select("node", "sketch").dropDuplicates(["node"])
-    member = signed.select("node", F.explode("buckets").alias("bucket")).distinct()
+    member = signed.select("node", "size", F.posexplode("buckets").alias("band", "bucket")).distinct()
     shared = member.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
-    member = stored(member.join(shared, "bucket").select("bucket", "node", "hub"))
+    member = stored(member.join(shared, "bucket").select("bucket", "band", "node", "size", "hub"))
     first = member.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = _verified(first, sketches, texts, threshold).select("a", "b")
-    tried = 0
-    while True:
-        classes = stored(components(links))
-        tried += 1
-        own = member.join(classes, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("class"))
-        # Other hubs for each bucket of several classes, chosen anew each time; only the other classes meet them.
-        order = F.xxhash64("node", "bucket", F.lit(tried))
-        slots = own.groupBy("bucket", F.pmod(order, F.lit(HUBS)).alias("slot")).agg(
-            F.min(F.struct(order.alias("order"), "node", "class")).alias("hub"), F.min("class").alias("low"), F.max("class").alias("high"))
-        mixed = slots.groupBy("bucket").agg(F.collect_list("hub").alias("hubs"), F.min("low").alias("low"), F.max("high").alias("high"))
-        pairs = own.join(mixed.filter("low < high").select("bucket", "hubs"), "bucket")
-        pairs = pairs.select("node", "class", F.explode("hubs").alias("hub")).filter(F.col("class") != F.col("hub.class"))
-        pairs = pairs.select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")).distinct()
-        more = _verified(pairs, sketches, texts, threshold)
-        if more.isEmpty():
-            return classes
-        # The classes so far stand for the links that made them.
-        links = classes.filter("node <> component").select("node", "component").union(more.select("a", "b")).toDF("a", "b")
+    classes = stored(components(links))
+    more = stored(_remaining_links(member, classes, sketches, texts, threshold))
+    # The classes so far stand for the links that made them.
+    return components(classes.select("node", "component").toDF("a", "b").union(more))
 
 
 WORDED = "[0-9A-Za-z\\x{80}-\\x{10FFFF}]"
