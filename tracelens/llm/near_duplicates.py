@@ -1,8 +1,8 @@
 """Near-duplicate texts by ProbMinHash signatures, banding and exact verification.
 
-A text is a weighted set of word shingles. Each shingle sends arrivals of a Poisson process whose rate
+A text is a set of word shingles of equal weight. Each shingle sends arrivals of a Poisson process whose rate
 is its weight to random registers; a register keeps the shingle that arrives first. Registers of two
-texts agree with their probability Jaccard similarity. No arrival after the latest of the registers
+texts agree with a probability that is the Jaccard similarity of their sets. No arrival after the latest of the registers
 matters, so most shingles stop after one. Texts that agree on a whole band of registers are candidates,
 and a candidate pair counts if the exact Jaccard similarity of its shingle sets reaches the threshold.
 
@@ -85,9 +85,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts = shingles(hashes[first[i] : first[i + 1]])
                 if not len(parts):
                     continue
-                parts, counts = np.unique(parts, return_counts=True)
+                # Similarity is that of the sets, so a shingle weighs the same however often it is repeated.
+                parts = np.unique(parts)
                 # One byte of each register is enough for both the bands and the sketch.
-                owner = mix(signature(parts, 1 + np.log(counts))).astype(np.uint8)
+                owner = mix(signature(parts, np.ones(len(parts)))).astype(np.uint8)
                 band = np.zeros(BANDS, np.uint64)
                 for column in owner.astype(np.uint64).reshape(BANDS, ROWS).T:
                     band = mix(band * _GOLDEN + column)
