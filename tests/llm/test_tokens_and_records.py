@@ -66,6 +66,14 @@ def test_neighbours_share_rare_terms():
     assert set(order[:3]) == {0, 3, 6}
 
 
+def test_first_window_holds_only_the_best_matches():
+    documents = [np.concatenate([np.arange(10), np.full(10, 100 + i % 3)]).astype(np.uint16) for i in range(120)]
+    rarity = np.ones(1 << 16)
+    rarity[:10] = 0.01
+    first = [d for d, _, _, sequence, _ in packing.pack_shard(documents, rarity, 20.0, window=640) if sequence == 0]
+    assert len(first) == 32 and {d % 3 for d in first} == {0}
+
+
 def test_derived_records_refer_to_their_source(spark):
     page = b"<html><head><title>T &amp; t</title><script>no</script></head><body><p>One</p><p>Two &lt; 3</p><a href='/x'>link</a></body>"
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nSet-Cookie: a\r\nSet-Cookie: b\r\n\r\n" + page

@@ -62,15 +62,11 @@ def pack_shard(documents: list[np.ndarray], rarity: np.ndarray, mean_length: flo
     shard = Shard(documents, rarity, mean_length)
     pieces: list[tuple[int, int, int, int, int]] = []
     sequence = offset = waiting = 0
-    queue = np.zeros(0, np.int64)
+    queue, search = np.zeros(1, np.int64), True
     total = sum(map(len, documents))
     size = window if total >= window else 1 << (total.bit_length() - 1)
     for _ in documents:
-        while waiting < len(queue) and not shard.left[queue[waiting]]:
-            waiting += 1
-        if waiting == len(queue):
-            queue, waiting = np.flatnonzero(shard.left)[:1], 0
-        document = int(queue[waiting])
+        document, waiting = int(queue[waiting]), waiting + 1
         shard.left[document] = False
         start, length = 0, len(documents[document])
         while start < length:
@@ -80,10 +76,10 @@ def pack_shard(documents: list[np.ndarray], rarity: np.ndarray, mean_length: flo
             if offset == size:
                 sequence, offset = sequence + 1, 0
                 size = window if total >= window else 1 << max(0, total.bit_length() - 1)
-                queue = queue[:0]
-        if not len(queue):
-            # This document begins the open sequence or ended the last one: its neighbours follow.
-            queue, waiting = shard.neighbours(document)[:QUERY_TERMS], 0
+                search = True
+        if search:
+            # This document begins the open sequence or ended the last one: all others follow, the best match first.
+            queue, waiting, search = shard.neighbours(document), 0, False
     return pieces
 
 
