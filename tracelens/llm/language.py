@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 ORDER = 4
 MODEL_GRAMS = 1_000_000
-CALIBRATION_DOCUMENTS = 2_000
 REJECTED_SHARE = 0.002
 CHUNK = 1 << 20
 BOUNDARY = "\0" * (ORDER - 1)
@@ -149,13 +148,25 @@ class LanguageModels:
         sums = np.stack([np.bincount(owner, column, len(texts)) for column in cost.T], axis=1)
         return sums / np.maximum(length, 1)[:, None], length
 
-    def calibrate(self, texts: list[str], names: list[str]) -> None:
-        """Let each language reject the few known texts that fit it worst."""
-        entropy, length = self.entropies(texts)
-        for i, name in enumerate(self.names):
-            own = entropy[(np.array(names, object) == name) & (length > 0), i]
-            if len(own):
-                self.limit[i] = np.quantile(own, 1 - REJECTED_SHARE) + own.std()
+
+def _calibrate(models: LanguageModels, known: DataFrame) -> None:
+    """Let each language reject the few known texts that fit it worst."""
+    shared = known.sparkSession.sparkContext.broadcast(models)
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = {name: i for i, name in enumerate(shared.value.names)}
+        for batch in batches:
+            for row, texts in chunks(batch.column(1)):
+                names = batch.column(0).slice(row, len(texts))
+                own = np.array([place.get(name, -1) for name in names.to_pylist()])
+                entropy, length = shared.value.entropies(texts)
+                fits = pa.array(entropy[np.arange(len(own)), own])
+                yield pa.RecordBatch.from_arrays([names, fits], ["lang", "entropy"]).filter(pa.array((length > 0) & (own >= 0)))
+
+    fits = known.mapInArrow(fit, "lang string, entropy double").groupBy("lang")
+    limits = fits.agg((F.percentile_approx("entropy", 1 - REJECTED_SHARE, 100_000) + F.stddev_pop("entropy")).alias("limit"))
+    for name, limit in limits.collect():
+        models.limit[models.names.index(name)] = limit
 
 
 def learn_languages(docs: DataFrame, may_learn: Column, lang: str = "lang", text: str = "text") -> LanguageModels | None:
@@ -169,8 +180,7 @@ def learn_languages(docs: DataFrame, may_learn: Column, lang: str = "lang", text
     if not rows.num_rows:
         return None
     models = LanguageModels(rows)
-    sample = known.select("lang", F.left("body", F.lit(CHUNK)).alias("body"), F.xxhash64("body").alias("k")).orderBy("k").limit(CALIBRATION_DOCUMENTS).collect()
-    models.calibrate([row["body"] for row in sample], [row["lang"] for row in sample])
+    _calibrate(models, known)
     return models
 
 
