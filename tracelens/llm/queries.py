@@ -7,10 +7,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracelens.llm import decontamination, language, licences, line_cleaning, near_duplicates, packing, token_counts, toxicity, weak_quality
+from tracelens.llm import decontamination, language, licences, line_cleaning, near_duplicates, packing, token_counts, toxicity, url_rules, weak_quality
 from tracelens.llm.storage import shared_folder
 
 
+URL_RULES = [
+    url_rules.Rule("allow", "com", "/"),
+    url_rules.Rule("block", "example.com", "/en/"),
+    url_rules.Rule("allow", "www.example.com", "/en/"),
+    url_rules.Rule("block", "net", "/es/"),
+    url_rules.Rule("block", "net", "/fr/"),
+]
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -107,3 +116,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     scored = weak_quality.score_quality(docs, weak_quality.learn_quality(docs))
     return scored.drop("text").withColumn("kept", F.col("quality") >= 0.5)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to allow or block the url of every page, by the given rules and those mined from what they decide."""
+    judged = url_rules.judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.drop("url")
