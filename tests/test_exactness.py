@@ -80,3 +80,15 @@ def test_codes_out_of_their_domain_are_counted(spark):
     tables = {name: rows(spark, name) for name in TABLE_NAMES}
     tables["machine_events"] = rows(spark, "machine_events", {"event_type": 9}, {"event_type": 9}, {"event_type": 0}, {})
     assert [tuple(r) for r in quality.out_of_domain_codes(tables).collect()] == [("machine_events", "event_type", 9, 2)]
+
+
+def test_machine_means_with_huge_rates(spark):
+    given = [{"machine_id": 1, "cpu_rate": 1e9}, {"machine_id": 1, "cpu_rate": 9e8}, {"machine_id": 2, "cpu_rate": 0.5}, {"machine_id": 3, "cpu_rate": 2e9}]
+    got = hotspots.machine_mean_cpu(rows(spark, "task_usage", *given)).collect()
+    assert {tuple(r) for r in got} == {(1, 9.5e8), (2, 0.5), (3, 2e9)}
+
+
+def test_known_capacity(spark):
+    events = rows(spark, "machine_events", {"machine_id": 1, "cpus": 0.5}, {"machine_id": 2, "memory": 0.25}, {"machine_id": 3}, {"machine_id": 4, "cpus": 0.0, "memory": 1.0})
+    assert [r["machine_id"] for r in capacity.known_capacity_events(events).collect()] == [1, 4]
+    assert [r["machine_id"] for r in capacity.known_capacity_events(events, "memory").collect()] == [2, 4]

@@ -32,13 +32,13 @@ def machine_mean_cpu(tu: DataFrame) -> DataFrame:
 
     Rates are summed as decimals, which give the same sum in any order, so
     every use sees the same mean to the last bit. Rates that no decimal can
-    hold (NaN, infinite, a billion or more) decide the mean as doubles.
+    hold (NaN, infinite, a billion or more) are summed apart, as doubles.
     """
     plain = F.abs("cpu_rate") < 1e9
     exact = F.sum(F.when(plain, F.col("cpu_rate").cast("decimal(38,18)"))).cast("double")
     other = F.sum(F.when(~plain, F.col("cpu_rate")))
     return (tu.where(F.col("cpu_rate").isNotNull() & F.col("machine_id").isNotNull()).groupBy("machine_id")
-            .agg((F.coalesce(other, exact) / F.count("cpu_rate")).alias("mean_cpu")))
+            .agg(((F.coalesce(other, F.lit(0.0)) + F.coalesce(exact, F.lit(0.0))) / F.count("cpu_rate")).alias("mean_cpu")))
 
 
 def machine_cpu_thresholds(tu: DataFrame, percents: Sequence[int] = HOT_PERCENTS) -> DataFrame:

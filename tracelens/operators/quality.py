@@ -99,6 +99,54 @@ def _domain_sql() -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+# Which key of a table must exist in which other table: (key, table, target).
+REFERENCES = (
+    ("job", "task_events", "job_events"),
+    ("job", "task_usage", "job_events"),
+    ("job", "task_constraints", "job_events"),
+    ("task", "task_usage", "task_events"),
+    ("task", "task_constraints", "task_events"),
+    ("machine", "machine_attributes", "machine_events"),
+    ("machine", "task_events", "machine_events"),
+    ("machine", "task_usage", "machine_events"),
+)
+KEY_COLUMNS = {"job": ("job_id",), "task": ("job_id", "task_index"), "machine": ("machine_id",)}
+
+
+def trace_reference_gaps(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per reference between tables: distinct keys, keys missing in the target, and rows with such keys.
+
+    Every table is read once. Its rows become keys, and one aggregation counts
+    each key's rows in every table, so a key is missing where the target's
+    count is 0. There is no join, and a hot key is one row after the map
+    side. Keys with a NULL part are no keys. Each reference has a row, zeros
+    without gaps.
+    """
+    names = sorted({name for _, *pair in REFERENCES for name in pair})
+
+    def keys_of(name: str) -> DataFrame:
+        kinds = sorted({kind for kind, *pair in REFERENCES if name in pair})
+        keys = [F.struct(F.lit(kind).alias("kind"), *[
+            (F.col(KEY_COLUMNS[kind][i]) if i < len(KEY_COLUMNS[kind]) else F.lit(0)).cast("long").alias(f"part{i}") for i in range(2)])
+            for kind in kinds]
+        return tables[name].select(F.explode(F.array(*keys)).alias("key"), F.lit(name).alias("name"))
+
+    rows = keys_of(names[0])
+    for name in names[1:]:
+        rows = rows.unionByName(keys_of(name))
+    counts = (rows.select("key.*", "name").where(F.col("part0").isNotNull() & F.col("part1").isNotNull())
+              .groupBy("kind", "part0", "part1").agg(*[F.count_if(F.col("name") == name).alias(name) for name in names]))
+
+    def gaps(kind: str, name: str, target: str) -> F.Column:
+        here = (F.col("kind") == kind) & (F.col(name) > 0)
+        missing = here & (F.col(target) == 0)
+        return F.struct(F.lit(name).alias("table_name"), F.lit(kind).alias("key_name"), F.lit(target).alias("target_table"),
+                        F.count_if(here).alias("n_keys"), F.count_if(missing).alias("n_missing_keys"),
+                        F.coalesce(F.sum(F.when(missing, F.col(name))), F.lit(0)).alias("n_missing_rows"))
+
+    return counts.agg(F.array(*[gaps(*reference) for reference in REFERENCES]).alias("gaps")).select(F.inline("gaps"))
+
+
 MANDATORY_FIELD_NULLS_SQL = _mandatory_sql()
 DUPLICATE_ROW_REPORT_SQL = _duplicates_sql()
 OUT_OF_DOMAIN_CODES_SQL = _domain_sql()

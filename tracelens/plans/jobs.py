@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelens.operators import (
-    capacity, constraints, hotspots, lifecycle, models, quality, scheduling, usage, workload,
+    capacity, clusters, constraints, contention, hotspots, lifecycle, models, programs, quality, scheduling, usage, workload,
 )
 from tracelens.sources import tables
 from tracelens.sources.schemas import SCHEMAS
@@ -358,6 +358,38 @@ def out_of_domain_codes(spark: SparkSession, root: str) -> DataFrame:
     return quality.out_of_domain_codes(_all(spark, root))
 
 
+def trace_reference_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of each table that the table describing them lacks."""
+    return quality.trace_reference_gaps(_all(spark, root))
+
+
+# Tasks on their machines through time.
+def machine_peak_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Most tasks and most requested CPU at one instant per machine."""
+    return contention.machine_peak_requests(_tu(spark, root), _te(spark, root), _me(spark, root))
+
+
+def eviction_successors(spark: SparkSession, root: str) -> DataFrame:
+    """Priority and delay of the task that follows each eviction."""
+    return contention.eviction_successors(_te(spark, root))
+
+
+def usage_vs_request_in_force(spark: SparkSession, root: str) -> DataFrame:
+    """Usage of each measurement period beside the request valid at its start."""
+    return contention.usage_vs_request_in_force(_tu(spark, root), _te(spark, root))
+
+
+# Workload types and recurring programs.
+def task_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Tasks in eight groups of similar CPU, memory and running time."""
+    return clusters.task_usage_clusters(_tu(spark, root))
+
+
+def program_run_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Each run of a program beside the run before it."""
+    return programs.program_run_comparison(_je(spark, root), _tu(spark, root))
+
+
 # Placement constraints and machine attributes.
 def constraint_attribute_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Tasks, jobs and rows per constrained attribute and operator."""
