@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tracelens.operators import constraints
 from tracelens.sources.tables import read_table
 
@@ -44,3 +46,29 @@ def test_matches_brute_force(spark, data_dir):
            for r in constraints.constrained_task_candidate_machines(tc, ma).collect()}
     assert got == want
     assert any(0 < v < len(machines) for v in got.values())
+
+
+def test_many_machines(spark):
+    # Made-up machines, more than one bitmap holds: speed is the machine's number modulo 7, and every fifth has a disk.
+    n = 70_000
+    ids = spark.range(n).select(F.col("id").alias("machine_id"))
+    speed = ids.select("*", F.lit("speed").alias("attribute_name"), (F.col("machine_id") % 7).cast("string").alias("attribute_value"))
+    disk = ids.where("machine_id % 5 = 0").select("*", F.lit("disk").alias("attribute_name"), F.lit("big").alias("attribute_value"))
+    ma = speed.unionByName(disk).select("*", F.lit(0).cast("long").alias("time_us"), F.lit(False).alias("attribute_deleted"))
+    cases = {
+        1: ([("speed", 0, "3")], lambda i: i % 7 == 3),
+        2: ([("speed", 2, "3"), ("speed", 3, "0")], lambda i: 0 < i % 7 < 3),
+        3: ([("disk", 0, None)], lambda i: i % 5 != 0),
+        4: ([("disk", 1, None), ("speed", 1, "6")], lambda i: i % 5 == 0 and i % 7 != 6),
+        5: ([("disk", 1, "big"), ("colour", 0, None), ("speed", 1, "x")], lambda i: i % 5 != 0),
+        6: ([("colour", 0, None), ("colour", 1, "red")], lambda i: True),
+        7: ([("colour", 1, None)], lambda i: False),
+        8: ([("speed", 2, "fast")], lambda i: False),
+        9: ([("speed", 3, "-9"), ("speed", 2, "99"), ("speed", 3, "4")], lambda i: i % 7 > 4),
+    }
+    rows = [(job, 0, *c) for job, (of, _) in cases.items() for c in of]
+    tc = spark.createDataFrame(rows, "job_id long, task_index int, attribute_name string, comparison_operator int, attribute_value string")
+    got = {r["job_id"]: r["n_candidate_machines"] for r in constraints.constrained_task_candidate_machines(tc, ma).collect()}
+    assert got == {job: sum(map(holds, range(n))) for job, (_, holds) in cases.items()}
+    none = constraints.constrained_task_candidate_machines(tc, ma.limit(0)).collect()
+    assert len(none) == len(cases) and {r["n_candidate_machines"] for r in none} == {0}

@@ -8,12 +8,13 @@ value of each attribute.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracelens.functions import salted_join
+from tracelens.functions import look_back, salted_join
 
 TASK_KEY = ["job_id", "task_index"]
+BLOCK_MACHINES = 32_768
 
 
 def constraint_attribute_frequency(tc: DataFrame) -> DataFrame:
@@ -56,106 +57,96 @@ def _as_int(x: F.Column) -> F.Column:
     return x.try_cast("long")
 
 
-def _satisfied(c: F.Column, profile: F.Column) -> F.Column:
-    """Whether one normalised constraint ``c`` holds on a machine profile.
+def _numbered_machines(ma: DataFrame) -> DataFrame:
+    """Each machine's bit: machines are numbered from 1 and 32,768 of them share a ``block``."""
+    machines = ma.select("machine_id").distinct().withColumn("part", F.pmod(F.xxhash64("machine_id"), F.lit(256)))
+    numbered = look_back(machines, [], "part", ["part", "machine_id"], {}, position="number")
+    return numbered.select("machine_id", F.bitmap_bucket_number("number").alias("block"), F.bitmap_bit_position("number").alias("bit"))
 
-    ``profile`` holds the machine's value classes for the constraint set's
-    attributes (an attribute it lacks has no entry). Equal with a blank
-    value means the attribute must be absent; not equal with a blank value
-    means it must be present. Less and greater than compare integers and
-    fail when the machine lacks the attribute or either side is not an
-    integer; they read the value's rank among the attribute's thresholds.
+
+def _inverted(bitmap: F.Column) -> F.Column:
+    digits = "0123456789ABCDEF"
+    return F.unhex(F.translate(F.hex(bitmap), digits, digits[::-1]))
+
+
+def _machines_in_range(values: DataFrame, limits: DataFrame) -> DataFrame:
+    """Bitmaps of the machines with an integer value below (operator 2) or above (3) each limit.
+
+    The limits of an attribute cut its values into slices. Going through
+    these in order gathers the machines that satisfy each limit, so the work
+    grows with slices plus limits, not with their product.
     """
-    found = F.filter(profile, lambda p: p["attribute_name"] == c["attribute_name"])
-    present = F.size(found) > 0
-    entry = F.element_at(found, 1)
-    want = c["attribute_value"]
-    op = c["comparison_operator"]
-    equal = present & F.coalesce(entry["eq_key"] == want, F.lit(False))
-    return (F.when(op == 0, F.when(want.isNull(), ~present).otherwise(equal))
-            .when(op == 1, F.when(want.isNull(), present).otherwise(~equal))
-            .when(op == 2, F.coalesce(present & (c["t_idx"] >= entry["le"]), F.lit(False)))
-            .when(op == 3, F.coalesce(present & (c["t_idx"] < entry["lt"]), F.lit(False)))
-            .otherwise(F.lit(False)))
+    ordered = limits.groupBy("attribute_name").agg(F.array_sort(F.collect_set("limit")).alias("limits"))
+    value = _as_int(F.col("attribute_value"))
+    placed = salted_join(values.withColumn("value", value).where("value is not null"), ordered, ["attribute_name"])
+
+    def below(x: str, inclusive: bool) -> F.Column:
+        return F.size(F.filter("limits", lambda t: (t <= F.col(x)) if inclusive else (t < F.col(x))))
+
+    # A machine satisfies a limit if its slice is not beyond the limit's place.
+    slices = placed.select("attribute_name", "block", "bit", F.explode(F.array(
+        F.struct(F.lit(2).alias("comparison_operator"), below("value", True).alias("slice")),
+        F.struct(F.lit(3).alias("comparison_operator"), (-below("value", False)).alias("slice")))).alias("s"))
+    slices = (slices.groupBy("attribute_name", "block", "s.comparison_operator", "s.slice")
+              .agg(F.bitmap_construct_agg("bit").alias("bitmap")))
+    places = limits.join(ordered, "attribute_name").withColumn("slice", F.when(
+        F.col("comparison_operator") == 2, below("limit", False)).otherwise(-below("limit", True))).drop("limits", "limit")
+    group = ["attribute_name", "comparison_operator"]
+    places = slices.select(*group, "block").distinct().join(places, group)
+    in_order = Window.partitionBy(*group, "block").orderBy("slice").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return (slices.unionByName(places, allowMissingColumns=True).withColumn("bitmap", F.bitmap_or_agg("bitmap").over(in_order))
+            .where("c is not null").select("c", "block", "bitmap"))
 
 
 def constrained_task_candidate_machines(tc: DataFrame, ma: DataFrame) -> DataFrame:
     """Per constrained task: machines whose current attributes satisfy all its constraints.
 
-    Never pairs tasks with machines. A machine's value of an attribute
-    matters only through the constants constraints compare it with, so it
-    is first reduced to a class: the constant it equals (if any), and for
-    integers its rank among the attribute's less/greater-than thresholds.
-    Machines with equal classes on every constrained attribute form one
-    profile with a machine count; tasks with the same constraint set share
-    one signature. Each signature is checked against the profiles projected
-    onto its own attributes (equi-joins on attribute name and attribute
-    set), and the counts of the profiles that pass are summed. Work grows
-    with the number of distinct constraint sets and machine classes, not
-    with machines times tasks. Joins of per-row tables with per-attribute or
-    per-signature tables are salted, since one attribute or one constraint
-    set may cover most rows. Machines are those in the attribute table; one
-    lacking every attribute of a set has the empty projection.
+    Each distinct constraint becomes bitmaps of the machines it names, one
+    for each block of 32,768 machines, and the bitmaps of a constraint set are
+    combined. Tasks with the same set share the result. So a set costs one
+    bitmap for each of its constraints and blocks, never a row for each machine.
+
+    Equal with a blank value means the attribute must be absent; not equal
+    with a blank value means it must be present, and with another value that
+    it may be absent. Less and greater than compare integers and fail when
+    the machine lacks the attribute or either side is not an integer.
+    Machines are those in the attribute table.
     """
-    distinct_constraints = tc.select("attribute_name", "comparison_operator", "attribute_value").distinct()
-    thresholds = (distinct_constraints.where(F.col("comparison_operator").isin(2, 3))
-                  .select("attribute_name", _as_int(F.col("attribute_value")).alias("t")).where(F.col("t").isNotNull())
-                  .groupBy("attribute_name").agg(F.array_sort(F.collect_set("t")).alias("ts")))
-    constants = (distinct_constraints.where(F.col("comparison_operator").isin(0, 1)
-                                            & F.col("attribute_value").isNotNull())
-                 .select("attribute_name", "attribute_value", F.lit(True).alias("is_constant")).distinct())
-
-    # Normalised constraint sets per task.
-    t = _as_int(F.col("attribute_value"))
-    normalised = salted_join(tc, thresholds, ["attribute_name"], "left", spread_copies=True).select(
-        *TASK_KEY, F.struct(
-            "attribute_name", "comparison_operator", "attribute_value",
-            F.when(F.col("comparison_operator").isin(2, 3) & t.isNotNull(),
-                   F.size(F.filter("ts", lambda x: x < t))).alias("t_idx")).alias("c"))
-    per_task = normalised.groupBy(*TASK_KEY).agg(F.array_sort(F.collect_set("c")).alias("sig"))
-    sigs = per_task.select("sig").distinct().select(
-        "sig", F.array_sort(F.array_distinct(F.transform("sig", lambda c: c["attribute_name"]))).alias("attrs"))
-    attr_sets = sigs.select("attrs").distinct()
-
-    # Machine value classes on the constrained attributes, then profiles.
-    snapshot = salted_join(machine_attribute_snapshot(ma),
-                           distinct_constraints.select("attribute_name").distinct(), ["attribute_name"], "left_semi")
-    v = _as_int(F.col("attribute_value"))
-    classes = (salted_join(salted_join(snapshot, constants, ["attribute_name", "attribute_value"], "left"),
-                           thresholds, ["attribute_name"], "left")
-               .select("machine_id", F.struct(
-                   "attribute_name",
-                   F.when(F.col("is_constant"), F.col("attribute_value")).alias("eq_key"),
-                   F.when(v.isNotNull(), F.size(F.filter("ts", lambda x: x < v))).alias("lt"),
-                   F.when(v.isNotNull(), F.size(F.filter("ts", lambda x: x <= v))).alias("le")).alias("e")))
-    # A profile is keyed by a SHA-256 digest of its entries, so the rows
-    # fanned out per attribute set stay small however many attributes a
-    # machine has.
-    per_machine = classes.groupBy("machine_id").agg(F.array_sort(F.collect_list("e")).alias("profile"))
-    profiles = (per_machine.select(F.sha2(F.to_json("profile"), 256).alias("pid"), "profile")
-                .groupBy("pid").agg(F.first("profile").alias("profile"), F.count(F.lit(1)).alias("n_machines")))
-
-    set_members = attr_sets.select("attrs", F.explode("attrs").alias("attribute_name"))
-    entries = profiles.select("pid", "n_machines", F.explode("profile").alias("e")).select(
-        "pid", "n_machines", F.col("e.attribute_name").alias("attribute_name"), "e")
-    projected = (salted_join(entries, set_members, ["attribute_name"])
-                 .groupBy("attrs", "pid", "n_machines").agg(F.array_sort(F.collect_list("e")).alias("projection"))
-                 .groupBy("attrs", "projection").agg(F.sum("n_machines").alias("n_machines")))
-    # Every machine in the attribute table, from the snapshot's own aggregation.
-    n_all = (attribute_snapshot_partials(ma).select("machine_id").distinct()
-             .agg(F.count(F.lit(1)).alias("n_all")))
-    covered = projected.groupBy("attrs").agg(F.sum("n_machines").alias("n_covered"))
-    empty = (attr_sets.join(covered, "attrs", "left").join(F.broadcast(n_all), how="cross")
-             .select("attrs", F.array().cast(projected.schema["projection"].dataType).alias("projection"),
-                     (F.col("n_all") - F.coalesce("n_covered", F.lit(0))).alias("n_machines"))
-             .where(F.col("n_machines") > 0))
-
-    checked = sigs.join(projected.unionByName(empty), "attrs").select(
-        "sig", "n_machines", F.forall("sig", lambda c: _satisfied(c, F.col("projection"))).alias("ok"))
-    per_sig = checked.groupBy("sig").agg(F.sum(F.when(F.col("ok"), F.col("n_machines")).otherwise(0)).alias("n"))
-    return (salted_join(per_task, per_sig, ["sig"], "left")
-            .select(*TASK_KEY, F.size("sig").alias("n_constraints"),
-                    F.coalesce("n", F.lit(0)).cast("long").alias("n_candidate_machines")))
+    constraint = F.struct("attribute_name", "comparison_operator", "attribute_value")
+    per_task = tc.groupBy(*TASK_KEY).agg(F.array_sort(F.collect_set(constraint)).alias("sig"))
+    wanted = tc.select("attribute_name", "comparison_operator", "attribute_value").distinct().withColumn("c", constraint)
+
+    machines = _numbered_machines(ma)
+    named = wanted.select("attribute_name").distinct()
+    values = salted_join(machine_attribute_snapshot(ma), named, ["attribute_name"], "left_semi").join(machines, "machine_id")
+    same = wanted.where(F.col("comparison_operator").isin(0, 1))
+    constants = same.select("attribute_name", "attribute_value").distinct()
+    equal = (salted_join(values, constants.where("attribute_value is not null"), ["attribute_name", "attribute_value"], "left_semi")
+             .groupBy("attribute_name", "attribute_value", "block").agg(F.bitmap_construct_agg("bit").alias("bitmap")))
+    present = (salted_join(values, constants.where("attribute_value is null").select("attribute_name"), ["attribute_name"], "left_semi")
+               .groupBy("attribute_name", "block").agg(F.bitmap_construct_agg("bit").alias("bitmap")))
+    limits = (wanted.where(F.col("comparison_operator").isin(2, 3)).withColumn("limit", _as_int(F.col("attribute_value")))
+              .where("limit is not null").drop("attribute_value"))
+    held = (same.join(equal, ["attribute_name", "attribute_value"]).select("c", "block", "bitmap")
+            .unionByName(same.where("attribute_value is null").join(present, "attribute_name").select("c", "block", "bitmap"))
+            .unionByName(_machines_in_range(values, limits)))
+
+    def excludes(c: F.Column) -> F.Column:
+        """Whether the bitmaps of a constraint hold the machines that it rules out."""
+        blank = c["attribute_value"].isNull()
+        return ((c["comparison_operator"] == 0) & blank) | ((c["comparison_operator"] == 1) & ~blank)
+
+    held = held.withColumn("bitmap", F.when(excludes(F.col("c")), _inverted(F.col("bitmap"))).otherwise(F.col("bitmap")))
+    sigs = per_task.select("sig").distinct().withColumn("n_needed", F.size(F.filter("sig", lambda c: ~excludes(c))))
+    blocks = (sigs.select("sig", "n_needed", F.explode("sig").alias("c")).join(held, "c").groupBy("sig", "n_needed", "block")
+              .agg(F.bitmap_count(F.bitmap_and_agg("bitmap")).alias("n"), F.count_if(~excludes(F.col("c"))).alias("n_found")))
+    # Without a constraint that names machines to take, all but the excluded ones remain.
+    found = blocks.groupBy("sig").agg(
+        F.sum(F.when(F.col("n_needed") == 0, F.col("n") - BLOCK_MACHINES).when(F.col("n_found") == F.col("n_needed"), F.col("n"))).alias("n"))
+    counted = sigs.join(found, "sig", "left").select("sig", (F.coalesce("n", F.lit(0)) + F.when(
+        F.col("n_needed") == 0, machines.agg(F.count(F.lit(1))).scalar()).otherwise(0)).alias("n"))
+    return (salted_join(per_task, counted, ["sig"], "left")
+            .select(*TASK_KEY, F.size("sig").alias("n_constraints"), F.col("n").cast("long").alias("n_candidate_machines")))
 
 
 CONSTRAINT_ATTRIBUTE_FREQUENCY_SQL = """

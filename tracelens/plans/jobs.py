@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelens.operators import (
-    capacity, clusters, constraints, contention, hotspots, lifecycle, models, programs, quality, scheduling, usage, workload,
+    capacity, change_points, clusters, constraints, contention, hotspots, lifecycle, models, programs, quality, scheduling, usage, workload,
 )
 from tracelens.sources import tables
 from tracelens.sources.schemas import SCHEMAS
@@ -379,6 +379,11 @@ def usage_vs_request_in_force(spark: SparkSession, root: str) -> DataFrame:
     return contention.usage_vs_request_in_force(_tu(spark, root), _te(spark, root))
 
 
+def machine_load_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a machine's CPU load moves to another level."""
+    return change_points.machine_load_change_points(_tu(spark, root))
+
+
 # Workload types and recurring programs.
 def task_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Tasks in eight groups of similar CPU, memory and running time."""
