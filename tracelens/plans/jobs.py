@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tracelens.operators import (
-    capacity, change_points, clusters, constraints, contention, hotspots, lifecycle, models, programs, quality, scheduling, usage, workload,
+    capacity, change_points, clusters, constraints, contention, hotspots, lifecycle, models, patterns, programs, quality,
+    scheduling, usage, workload,
 )
 from tracelens.sources import tables
 from tracelens.sources.schemas import SCHEMAS
@@ -384,6 +385,17 @@ def machine_load_change_points(spark: SparkSession, root: str) -> DataFrame:
     return change_points.machine_load_change_points(_tu(spark, root))
 
 
+# Frequent patterns.
+def frequent_constraint_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Machine attributes that tasks constrain together."""
+    return patterns.frequent_constraint_sets(tables.task_constraints(spark, root))
+
+
+def frequent_task_histories(spark: SparkSession, root: str) -> DataFrame:
+    """Orders of events that lead up to evictions."""
+    return patterns.frequent_task_histories(_te(spark, root))
+
+
 # Workload types and recurring programs.
 def task_usage_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Tasks in eight groups of similar CPU, memory and running time."""
