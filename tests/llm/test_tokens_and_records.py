@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import gzip
+import json
 import os
+import time
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -88,3 +92,36 @@ def test_derived_records_refer_to_their_source(spark):
     head, _, rest = record.partition(b"\r\n\r\n")
     assert b"WARC-Refers-To: <urn:uuid:1>" in head and rest == bytes(text["block"]) + b"\r\n\r\n"
     assert warc.derive_records(responses.limit(0)).count() == 0
+
+
+def made_of(content_type, payload, more=""):
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: {content_type}\r\n{more}\r\n".encode() + payload
+    found = {record[1]: record[-1].decode() for record in warc.derive("<urn:uuid:1>", None, None, block)}
+    return found.get("conversion"), json.loads(found["metadata"])
+
+
+def test_encodings_and_packed_pages():
+    page = "<title>Été</title><p>Où &#x3e; là &#9999999999999;".encode()
+    chunked = b"".join(b"%x;a=b\r\n%s\r\n" % (len(part), part) for part in (page[:7], page[7:])) + b"0\r\n\r\n"
+    for encoding in ("utf-8", "undefined", "idna", "punycode", "base64", "none-such", "unicode_escape"):
+        assert made_of(f"text/html; charset={encoding}", page)[0] == "Été\nOù > là \ufffd"
+    assert made_of("text/html; charset=latin-1", "é".encode("latin-1"))[0] == "é"
+    for payload, more in [
+        (gzip.compress(page), "Content-Encoding: gzip\r\n"), (zlib.compress(page), "Content-Encoding: deflate\r\n"), (zlib.compress(page)[2:-4], "Content-Encoding: deflate\r\n"),
+        (chunked, "Transfer-Encoding: chunked\r\n"), (page, "Content-Encoding: identity\r\n"),
+    ]:
+        assert made_of("text/html", payload, more)[1]["title"] == "Été"
+    for payload, more in [(page, "Content-Encoding: gzip\r\n"), (page, "Content-Encoding: br\r\n"), (b"x\r\n" + page, "Transfer-Encoding: chunked\r\n")]:
+        text, about = made_of("text/html", payload, more)
+        assert text is None and about["status"] == "HTTP/1.1 200 OK"
+    assert made_of("image/png", b"\x89PNG\r\n\x1a\n\0\0")[0] is None and made_of("", b"a\0b")[0] is None
+    assert made_of("text/plain", b"a <b> c")[0] == "a <b> c"
+
+
+def test_hidden_parts_and_broken_tags():
+    page = "<HEAD><title>T</title><link></HEAD>a<!-- x > y -->b<script>if (a<b) '<p>'</script ><style>p</style>c<template><a href=in>z</a></template>d<a\nHREF='o&amp;k'>e</a> 1 < 2 <3<br/>f <noscript>g<!-- h"
+    assert warc.read_page(page) == ("T", ["in", "o&k"], "a b c d e 1 < 2 <3\nf g<!-- h".replace("d e", "de"))
+    begun = time.monotonic()
+    for part in ("<a ", "<script>", "<!--", "<a href='", "<title>", "<head><p>", "</", "&#", " \n", "<a>", "&#1"):
+        warc.read_page(part * (1_000_000 // len(part)))
+    assert time.monotonic() - begun < 60

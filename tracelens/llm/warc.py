@@ -1,7 +1,7 @@
 """Metadata and plain-text records derived from WARC response records.
 
-Each response gives a ``metadata`` record with its HTTP status, headers, title and links, and a
-``conversion`` record with the page's text. Both refer to the response by its record id, repeat its target
+Each response gives a ``metadata`` record with its HTTP status, headers, title and links, and each with text a
+``conversion`` record of it. Both refer to the response by its record id, repeat its target
 and date, and carry the digest of the source payload and of their own block. ``warc_record`` writes any of
 them in the WARC 1.1 format.
 """
@@ -9,11 +9,13 @@ them in the WARC 1.1 format.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -29,14 +31,20 @@ DERIVED = (
     " block_digest string, source_digest string, source_headers map<string,string>, content_length long, block binary"
 )
 
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
-BREAKS = re.compile(r"<(?:br|/?(?:p|div|li|ul|ol|tr|table|h[1-6]|article|section|nav|header|footer|blockquote|pre))\b[^>]*>", re.I)
-TAG = re.compile(r"</?[a-zA-Z][^>]*>|<![^>]*>")
+MOST_BYTES = 1 << 28
+RAW = {"script", "style"}
+HIDDEN = {"head", "noscript", "template"}
+BREAKS = set("br p div li ul ol tr table h1 h2 h3 h4 h5 h6 article section nav header footer blockquote pre".split())
+TAG = re.compile(r"<(?:(!--)|(/?)([a-zA-Z][a-zA-Z0-9]*)|!)")
+HREF = re.compile(r"""\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 BLANKS = re.compile(r"[^\S\n]+")
 LINES = re.compile(r"\s*\n\s*")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+# No character has a number this long, and Python refuses to read the longest.
+LONG_NUMBER = re.compile(r"&#(?:[0-9]{9,}|[xX][0-9a-fA-F]{9,});?")
+TEXT_TYPE = re.compile(r"text/|application/(?:[\w.-]+\+)?(?:xml|json)\b", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+# Python's codecs for names, source code and errors, which no page is written in.
+NOT_FOR_PAGES = {"idna", "punycode", "undefined", "unicode-escape", "raw-unicode-escape", "utf-7"}
 
 
 def digest(block: bytes) -> str:
@@ -62,44 +70,121 @@ def split_response(block: bytes) -> tuple[str, dict[str, str], bytes]:
     return status, headers, payload
 
 
+def _dechunk(body: bytes) -> bytes:
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at, at + 64)) >= 0:
+        size = int(body[at:end].partition(b";")[0], 16)
+        if size <= 0:
+            break
+        parts.append(body[end + 2 : end + 2 + size])
+        at = end + size + 4
+    return b"".join(parts)
+
+
+def unpack(payload: bytes, headers: dict[str, str]) -> bytes | None:
+    """The payload without chunks and compression; none if that fails or gives more than ``MOST_BYTES``."""
+    try:
+        if "chunked" in headers.get("transfer-encoding", "").lower():
+            payload = _dechunk(payload)
+        for coding in reversed(headers.get("content-encoding", "").lower().split(",")):
+            if coding.strip() in ("gzip", "x-gzip", "deflate"):
+                bare = coding.strip() == "deflate" and payload[:1] != b"\x78"
+                payload = zlib.decompressobj(-zlib.MAX_WBITS if bare else zlib.MAX_WBITS + 32).decompress(payload, MOST_BYTES + 1)
+            elif coding.strip() not in ("", "identity"):
+                return None
+    except (ValueError, zlib.error):
+        return None
+    return payload if len(payload) <= MOST_BYTES else None
+
+
 def decode(payload: bytes, headers: dict[str, str]) -> str:
+    """Text in the declared encoding, or in UTF-8 if that is unknown or none for pages."""
     found = CHARSET.search(headers.get("content-type", "")) or CHARSET.search(payload[:1024].decode("latin-1"))
     try:
-        return payload.decode(found[1] if found else "utf-8", "replace")
-    except LookupError:
+        codec = codecs.lookup(found[1]).name.replace("_", "-") if found else "utf-8"
+        return payload.decode("utf-8" if codec in NOT_FOR_PAGES else codec, "replace")
+    except (LookupError, UnicodeError):
         return payload.decode("utf-8", "replace")
 
 
-def plain_text(page: str) -> str:
-    """Visible text of a page, one line for each block element."""
-    body = TAG.sub("", BREAKS.sub("\n", HIDDEN.sub(" ", page)))
-    return LINES.sub("\n", BLANKS.sub(" ", html.unescape(body))).strip()
+def _unescape(text: str) -> str:
+    return html.unescape(LONG_NUMBER.sub("\ufffd", text))
+
+
+def read_page(page: str) -> tuple[str | None, list[str], str]:
+    """Title, links and visible text of a page, with one line for each block element.
+
+    The page is read once from begin to end. What never closes is looked for only once, so that the time
+    stays in proportion to the page: an element without an end tag hides nothing, and a tag without an end is text.
+    """
+    title, links, seen = None, [], []
+    at = shown = 0
+    endless: set[str] = set()
+
+    def find(mark: str, start: int) -> int:
+        """Where an end mark stands, or -1; a mark that is missing once is missing from then on."""
+        found = None if mark in endless else re.compile(re.escape(mark), re.I).search(page, start)
+        if not found:
+            endless.add(mark)
+        return found.start() if found else -1
+
+    while tag := TAG.search(page, at):
+        if tag.start() > shown:
+            seen.append(page[max(at, shown) : tag.start()])
+        comment, closing, name = tag[1], tag[2], (tag[3] or "").lower()
+        if comment and (end := find("-->", tag.end())) >= 0:
+            seen.append(" ")
+            at = end + 3
+            continue
+        end = find(">", tag.end())
+        if end < 0:
+            at = tag.start()
+            break
+        at = end + 1
+        if name in BREAKS and at > shown:
+            seen.append("\n")
+        if closing:
+            continue
+        if name == "a" and (link := HREF.search(page, tag.end(), end)):
+            links.append(_unescape(next(filter(None, link.groups()), "")))
+        elif name == "title" and title is None and (close := find("</title", at)) >= 0:
+            title = _unescape(page[at:close]).strip()
+        elif name in RAW | HIDDEN and (close := find(f"</{name}", at)) >= 0:
+            seen.append(" ")
+            shown = max(shown, close)
+            at = close if name in RAW else at
+    seen.append(page[max(at, shown) :])
+    return title, links, LINES.sub("\n", BLANKS.sub(" ", _unescape("".join(seen)))).strip()
 
 
 def derive(record_id: str | None, target: str | None, date: str | None, block: bytes | None) -> list[tuple]:
-    """The metadata and the conversion record of one response."""
+    """The metadata record of one response and, if it holds text, the conversion record."""
     status, headers, payload = split_response(block or b"")
-    page, source = decode(payload, headers), digest(payload)
-    title = TITLE.search(page)
-    links = [html.unescape(next(filter(None, link), "")) for link in LINK.findall(page)]
-    about = {"status": status, "headers": headers, "title": html.unescape(title[1]).strip() if title else None, "links": links}
-    blocks = {
-        "metadata": ("application/json", json.dumps(about, ensure_ascii=False).encode("utf-8", "replace")),
-        "conversion": ("text/plain; charset=utf-8", plain_text(page).encode("utf-8", "replace")),
-    }
+    source, body = digest(payload), unpack(payload, headers)
+    kind = headers.get("content-type", "")
+    about = {"status": status, "headers": headers, "title": None, "links": []}
+    blocks = {}
+    if body is not None and (TEXT_TYPE.match(kind.strip()) if kind else b"\0" not in body[:1024]):
+        text = decode(body, headers)
+        if not kind.lower().startswith("text/plain"):
+            about["title"], about["links"], text = read_page(text)
+        blocks["conversion"] = ("text/plain; charset=utf-8", text.encode("utf-8", "replace"))
+    blocks["metadata"] = ("application/json", json.dumps(about, ensure_ascii=False).encode("utf-8", "replace"))
     known = record_id or f"{target}#{source}"
     ids = {kind: derived_id(known, kind) for kind in blocks}
     return [
-        (ids[kind], kind, record_id, ids["conversion" if kind == "metadata" else "metadata"], target, date, content, digest(body), source, list(headers.items()), len(body), body)
-        for kind, (content, body) in blocks.items()
+        (ids[kind], kind, record_id, ids.get("conversion" if kind == "metadata" else "metadata"), target, date, content, digest(made), source, list(headers.items()), len(made), made)
+        for kind, (content, made) in blocks.items()
     ]
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
-    """Two rows for each response record with ``record_id``, ``target_uri``, ``date`` and ``block``.
+    """Derived records of response records with ``record_id``, ``target_uri``, ``date`` and ``block``.
 
+    Each has a metadata record. Those of a text type, or of none and without zero bytes, also have a conversion
+    record; pictures and what can't be unpacked (unknown or broken compression, or over 256 MB) have none.
     Other columns are ignored. A null or empty block gives records without text; blocks that aren't HTTP
-    count as payload. Repeated responses give repeated records with the same ids.
+    count as payload. An unknown encoding counts as UTF-8. Repeated responses give repeated records with the same ids.
     """
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
