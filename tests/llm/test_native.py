@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from tests.llm.conftest import BASE, WORDS
 from tracelens.llm import decontamination, licences, line_cleaning
 
@@ -31,6 +33,13 @@ def test_line_measures(spark, odd_docs, no_docs):
     assert line_cleaning.measure_lines(no_docs).count() == 0
 
 
+def test_repeated_words_of_a_very_long_text(spark):
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(1_000_000)), lambda i: i.cast("string"))
+    text = F.array_join(F.concat(numbers, F.slice(numbers, 1, 5)), " ")
+    got = line_cleaning.measure_lines(spark.range(1).select(text.alias("text"))).select("n_words", "n_repeat_words").first()
+    assert tuple(got) == (1_000_005, 10)
+
+
 def test_bad_lines_go_and_clean_texts_stay(spark):
     good = "\n".join(" ".join(WORDS[i : i + 12]) + "." for i in range(0, 120, 12))
     navigation = "\n".join("home | news | " + " | ".join(WORDS[i : i + 8]) for i in range(0, 80, 8))

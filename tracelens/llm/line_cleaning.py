@@ -53,18 +53,9 @@ def _pair(first: Column, second: Column, skip: int) -> Column:
     return F.zip_with(first, F.slice(second, F.lit(1 + skip), F.size(second)), lambda a, b: F.xxhash64(a, b))
 
 
-def _placed(windows: Column, low: Column) -> Column:
-    """Windows as sorted longs: the high bits of the hash, then the position in the low bits."""
-    return F.sort_array(F.transform(windows, lambda h, i: h.bitwiseAND(F.bitwise_not(low)).bitwiseOR(i.cast("long"))))
-
-
-def _repeated_starts(placed: Column, low: Column) -> Column:
-    """Sorted positions of the windows whose hash stands beside its equal."""
-    def same(a: Column, b: Column) -> Column:
-        return F.coalesce(a.bitwiseXOR(b) < low + 1, F.lit(False)) & (a.bitwiseXOR(b) >= 0)
-
-    twins = F.filter(placed, lambda x, i: same(x, F.get(placed, i + 1)) | same(x, F.get(placed, i - 1)))
-    return F.sort_array(F.transform(twins, lambda x: x.bitwiseAND(low)))
+def _repeated_starts(windows: Column) -> Column:
+    """Sorted positions of the windows whose hash occurs twice or more."""
+    return F.sort_array(F.transform(F.filter(windows, lambda w, i: (w["hash"] == F.get(windows, i + 1)["hash"]) | (w["hash"] == F.get(windows, i - 1)["hash"])), lambda w: w["start"]))
 
 
 def _covered(starts: Column) -> Column:
@@ -84,7 +75,8 @@ def measure_lines(docs: DataFrame, text: str = "text", min_kept_share: float = M
     New columns, which replace columns of the same names: ``n_words``, ``word_chars``,
     ``n_symbols``, ``n_dup_lines`` (lines equal to an earlier line), ``n_repeat_words`` (words in
     windows found twice or more), ``clean_text`` (the lines that pass), ``n_clean_words``,
-    ``base_failed`` and ``kept``. A null or empty text has no words, fails and is not kept.
+    ``base_failed`` and ``kept``. A null or empty text has no words, fails and is not kept. Repeated rows
+    are measured alike and all stay.
     """
     own = docs.columns
     # The caller's row travels in one struct, so that none of its columns clashes with a working one.
@@ -95,10 +87,10 @@ def measure_lines(docs: DataFrame, text: str = "text", min_kept_share: float = M
     row = row.withColumn("h4", _pair(F.col("h2"), F.col("h2"), 2))
     # Texts without equal runs of four words, which are most, need no look at five.
     row = row.withColumn("h5", F.when(F.size(F.array_distinct("h4")) < F.col("n"), _pair(F.col("h4"), F.col("h1"), 4)))
-    # The low bits that the positions of this text need.
-    row = row.withColumn("low", F.pow(F.lit(2.0), F.length(F.bin("n"))).cast("long") - 1)
-    row = row.withColumn("placed", F.when(F.size(F.array_distinct("h5")) < F.col("n"), _placed(F.col("h5"), F.col("low"))))
-    row = row.withColumn("repeated", F.coalesce(_covered(_repeated_starts(F.col("placed"), F.col("low"))), F.lit(0)).cast("long"))
+    # Equal hashes stand together once sorted.
+    placed = F.sort_array(F.transform("h5", lambda h, i: F.struct(h.alias("hash"), i.cast("long").alias("start"))))
+    row = row.withColumn("placed", F.when(F.size(F.array_distinct("h5")) < F.col("n"), placed))
+    row = row.withColumn("repeated", F.coalesce(_covered(_repeated_starts(F.col("placed"))), F.lit(0)).cast("long"))
     row = row.withColumn("lines", F.split("body", "\n"))
     row = row.withColumn("clean", F.filter("lines", lambda line: ~line_fails(line)))
     row = row.withColumn("full", F.filter("lines", lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
