@@ -138,5 +138,6 @@ def mark_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
 def without_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any exact passage of the benchmark, with their own columns."""
     marked = mark_documents(docs, benchmark)
-    leaks = marked.filter("n_hit > 0").select("text_key").distinct()
+    # Stored, since its size is looked at before it is joined.
+    leaks = stored(marked.filter("n_hit > 0").select("text_key").distinct())
     return docs.join(broadcast_if_small(leaks), text_key(docs["text"]) == leaks["text_key"], "left_anti")
