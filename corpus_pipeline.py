@@ -6,6 +6,8 @@ passages of the benchmark goes. The rest is packed into sequences of related doc
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,20 +16,26 @@ from tracelens.llm.queries import table, tokenizer
 from tracelens.llm.storage import stored
 
 
+def passing(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], verdict: str) -> DataFrame:
+    """Documents that meet a condition on what ``judge`` adds to them, with their own columns, whatever those are called."""
+    names = {name: "text" if name == "text" else f"own{i}" for i, name in enumerate(docs.columns)}
+    judged = judge(docs.select(*[F.col(f"`{name}`").alias(inner) for name, inner in names.items()]))
+    return judged.filter(verdict).select(*[F.col(inner).alias(name) for name, inner in names.items()])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents below their language's toxicity threshold."""
+    """Documents below their language's toxicity threshold. Null and empty texts stay."""
     model = toxicity.train_toxicity(docs, table(spark, sf_dir, "labels"), F.lit(True))
-    return toxicity.score_toxicity(docs, model).filter("toxicity < 0.5").select(*docs.columns)
+    return passing(docs, lambda own: toxicity.score_toxicity(own, model), "toxicity < 0.5")
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that keep enough of their text under the line rules, with their text as it was.
+    """Documents that keep enough of their text under the line rules, with their text as it was. Null and empty texts go.
 
     The verdicts are stored before they are used: Spark would otherwise push the filter into the rules and
     evaluate their shared steps again and again.
     """
-    judged = stored(line_cleaning.measure_lines(docs).select(*docs.columns, "kept"))
-    return judged.filter("kept").select(*docs.columns)
+    return passing(docs, lambda own: stored(line_cleaning.measure_lines(own).select(*own.columns, "kept")), "kept")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
