@@ -139,3 +139,52 @@ def test_reference_gaps_of_partial_tables(spark, store):
     assert got["task_usage", "job", "job_events"][2] == n_rows and got["task_usage", "job", "job_events"][0] == got["task_usage", "job", "job_events"][1]
     none = trace_reference_gaps({name: table.limit(0) for name, table in tables.items()}).collect()
     assert len(none) == 8 and all(tuple(r)[3:] == (0, 0, 0) for r in none)
+
+
+def modes(pairs):
+    """Most frequent known value of each key, the smallest on ties."""
+    counts = defaultdict(Counter)
+    for key, value in pairs:
+        counts[key][value] += value is not None
+    return {key: min((v for v in of if v is not None), key=lambda v: (-of[v], v), default=None) for key, of in counts.items()}
+
+
+def test_cpu_time_by_outcome(spark, store):
+    events = rows(spark, store, "task_events", "job_id", "task_index", "time_us", "event_type", "priority")
+    priority, ends = modes((e[:2], e[4]) for e in events), defaultdict(list)
+    for job, task, time, kind, _ in events:
+        if 2 <= kind <= 6:
+            ends[job, task].append((time, -kind))
+    hours, tasks = defaultdict(list), defaultdict(set)
+    for job, task, start, end, rate in rows(spark, store, "task_usage", "job_id", "task_index", "start_time_us", "end_time_us", "cpu_rate"):
+        if end > start:
+            outcome = min((e for e in ends[job, task] if e[0] > start), default=(0, None))[1]
+            key = priority.get((job, task)), outcome and -outcome
+            hours[key].append((rate or 0) * (end - start) / 3.6e9)
+            tasks[key].add((job, task))
+    got = {(r["priority"], r["outcome"]): r for r in jobs.cpu_time_by_outcome(spark, store).collect()}
+    assert set(got) == set(hours)
+    for key, row in got.items():
+        total = math.fsum(x for other, of in hours.items() if other[0] == key[0] for x in of)
+        assert row["n_tasks"] == len(tasks[key]) and close(row["core_hours"], math.fsum(hours[key]))
+        assert close(row["core_share"], math.fsum(hours[key]) / total if total else None)
+
+
+def test_job_summary(spark, store, tmp_path):
+    from tracelens.plans.stateful import write_job_summary
+
+    job_rows = rows(spark, store, "job_events", "job_id", "user_hash", "scheduling_class")
+    users, classes = modes((r[0], r[1]) for r in job_rows), modes((r[0], r[2]) for r in job_rows)
+    durations = {r["job_id"]: (r["submit_time_us"], r["duration_us"], r["end_event"]) for r in jobs.job_durations(spark, store).collect()}
+    tasks, machines, evicted, seconds = defaultdict(set), defaultdict(set), defaultdict(set), defaultdict(list)
+    for job, task, machine, kind in rows(spark, store, "task_events", "job_id", "task_index", "machine_id", "event_type"):
+        tasks[job].add(task)
+        machines[job] |= {machine} - {None}
+        evicted[job] |= {task} if kind == 2 else set()
+    for job, start, end, rate in rows(spark, store, "task_usage", "job_id", "start_time_us", "end_time_us", "cpu_rate"):
+        seconds[job].append((rate or 0) * (end - start) / 1e6)
+    got = {r["job_id"]: tuple(r)[1:] for r in write_job_summary(spark, store, str(tmp_path / "jobs")).collect()}
+    assert set(got) == set(users) | set(tasks) | set(seconds)
+    for job, row in got.items():
+        assert row[:-1] == (users.get(job), classes.get(job), *durations.get(job, (None,) * 3), len(tasks[job]), len(machines[job]), len(evicted[job]))
+        assert close(row[-1], math.fsum(seconds[job]))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tracelens.functions import floor_div, look_back
 from tracelens.operators.capacity import latest_machine_capacity
-from tracelens.operators.usage import TASK_KEY, US_PER_HOUR, task_mean_cpu_request
-from tracelens.sources.schemas import EVICT, SCHEDULE, TIME_AFTER_WINDOW, TIME_BEFORE_WINDOW
+from tracelens.operators.usage import TASK_KEY, US_PER_HOUR, task_mean_cpu_request, task_modal_priority
+from tracelens.sources.schemas import END_EVENTS, EVICT, SCHEDULE, TIME_AFTER_WINDOW, TIME_BEFORE_WINDOW
 
 
 def task_presence_changes(tu: DataFrame, te: DataFrame) -> DataFrame:
@@ -111,3 +111,26 @@ def usage_vs_request_in_force(tu: DataFrame, te: DataFrame) -> DataFrame:
                      {"cpu_request": F.col("asked_cpu"), "memory_request": F.col("asked_memory")})
     return line.where("used").select(F.col("time_us").alias("start_time_us"), "end_time_us", *TASK_KEY, "machine_id",
                                      "cpu_rate", "cpu_request", "canonical_memory_usage", "memory_request")
+
+
+def cpu_time_by_outcome(tu: DataFrame, te: DataFrame) -> DataFrame:
+    """Core-hours per task priority and way in which the run ended that they went into.
+
+    A period belongs to the run that ends with the task's next end event after
+    the period's start; the outcome is NULL if none follows. Periods without
+    positive length are left out, and NULL rates add nothing. A task that was
+    evicted and finished later counts under both outcomes.
+    """
+    ends = (te.where(F.col("event_type").isin(*END_EVENTS)).groupBy(*TASK_KEY, "time_us")
+            .agg(F.max("event_type").alias("end_event")).withColumn("ended", F.lit(True)))
+    used = F.col("cpu_rate") * (F.col("end_time_us") - F.col("start_time_us")) / US_PER_HOUR
+    periods = tu.where(F.col("end_time_us") > F.col("start_time_us")).select(
+        *TASK_KEY, F.col("start_time_us").alias("time_us"), used.alias("core_hours"), F.lit(False).alias("ended"))
+    # From the last row to the first; at one instant periods come first and so miss an end at their start.
+    line = periods.unionByName(ends, allowMissingColumns=True).select(
+        "*", (-floor_div("time_us", US_PER_HOUR)).alias("piece"), (-F.col("time_us")).alias("back"))
+    line = look_back(line, TASK_KEY, "piece", ["back", "ended"], {"outcome": F.col("end_event")}).where("not ended")
+    runs = line.groupBy(*TASK_KEY, "outcome").agg(F.sum("core_hours").alias("core_hours"))
+    spent = (runs.join(task_modal_priority(te), TASK_KEY, "left").groupBy("priority", "outcome")
+             .agg(F.coalesce(F.sum("core_hours"), F.lit(0.0)).alias("core_hours"), F.count(F.lit(1)).alias("n_tasks")))
+    return spent.withColumn("core_share", F.try_divide("core_hours", F.sum("core_hours").over(Window.partitionBy("priority"))))

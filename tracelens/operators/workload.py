@@ -7,9 +7,15 @@ distinct-machine operators answer the questions that measure stands in for.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracelens.functions import modal_value
+from tracelens.operators.lifecycle import job_durations
+from tracelens.sources.schemas import EVICT
+
 
 def events_per_job(te: DataFrame) -> DataFrame:
     """Task event rows per job, all event types and repeats counted."""
@@ -58,6 +64,32 @@ def machines_per_job(te: DataFrame) -> DataFrame:
                           (F.col("n_machines") == 1).alias("single_machine"))
 
 
+def job_summary(je: DataFrame, te: DataFrame, tu: DataFrame) -> DataFrame:
+    """One row per job of any table: user, class, duration, outcome, tasks, machines, evictions and CPU use.
+
+    Each measure is first reduced to one row per job, tasks of a large job
+    on the map side; one aggregation then brings the measures together.
+    Counts and core-seconds are 0 for jobs without rows to count.
+    """
+    tasks = te.groupBy("job_id", "task_index").agg(F.max((F.col("event_type") == EVICT).cast("int")).alias("evicted"))
+    machines = te.where(F.col("machine_id").isNotNull()).select("job_id", "machine_id").distinct()
+    seconds = F.col("cpu_rate") * (F.col("end_time_us") - F.col("start_time_us")) / 1_000_000
+    measures = [
+        modal_value(je, ["job_id"], "user_hash"),
+        modal_value(je, ["job_id"], "scheduling_class"),
+        job_durations(je).drop("end_time_us"),
+        tasks.groupBy("job_id").agg(F.count(F.lit(1)).alias("n_tasks"), F.sum("evicted").alias("n_evicted_tasks")),
+        machines.groupBy("job_id").agg(F.count(F.lit(1)).alias("n_machines")),
+        tu.groupBy("job_id").agg(F.sum(seconds).alias("core_seconds")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), measures)
+    known = ["user_hash", "scheduling_class", "submit_time_us", "duration_us", "end_event"]
+    counted = ["n_tasks", "n_machines", "n_evicted_tasks"]
+    return rows.groupBy("job_id").agg(
+        *[F.max(name).alias(name) for name in known], *[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in counted],
+        F.coalesce(F.max("core_seconds"), F.lit(0.0)).alias("core_seconds"))
+
+
 def approx_distinct_machines_per_job(te: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct machines per job.
 

@@ -380,6 +380,11 @@ def usage_vs_request_in_force(spark: SparkSession, root: str) -> DataFrame:
     return contention.usage_vs_request_in_force(_tu(spark, root), _te(spark, root))
 
 
+def cpu_time_by_outcome(spark: SparkSession, root: str) -> DataFrame:
+    """Core-hours per priority and outcome of the run they went into."""
+    return contention.cpu_time_by_outcome(_tu(spark, root), _te(spark, root))
+
+
 def machine_load_change_points(spark: SparkSession, root: str) -> DataFrame:
     """Hours in which a machine's CPU load moves to another level."""
     return change_points.machine_load_change_points(_tu(spark, root))

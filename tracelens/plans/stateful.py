@@ -11,11 +11,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracelens.operators import workload
 from tracelens.sources.incremental import ANY_AGE
 from tracelens.sources.csv_shards import read_loaded
 from tracelens.sources.incremental import run_incremental_load
 from tracelens.sources.schemas import SCHEMAS
 from tracelens.sources.state_table import StateTable
+from tracelens.sources.tables import read_table
 from tracelens.streaming.keyed_upsert import Summary, read_stream_summary, read_summary, run_summary_stream
 from tracelens.streaming.summaries import (
     ATTRIBUTE_SNAPSHOT, JOB_STATE, MACHINE_LOAD, MACHINE_STATE, TASK_EVENT_HOURLY_COUNTS, TASK_STATE,
@@ -96,3 +98,9 @@ def task_usage_incremental_load(spark: SparkSession, shard_glob: str, output_pat
     run_incremental_load(spark, shard_glob, "task_usage", output_path, checkpoint_path, max_files_per_trigger)
     return read_loaded(spark, output_path, "task_usage")
 
+
+def write_job_summary(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Write the job-level table of a trace store to a new folder and return it."""
+    summary = workload.job_summary(*[read_table(spark, root, name) for name in ("job_events", "task_events", "task_usage")])
+    summary.write.parquet(target)
+    return spark.read.schema(summary.schema).parquet(target)
