@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import os
+from collections import Counter
 
 from pyspark.sql import functions as F
+from pytest import approx
 
 from tracelens.plans import stateful
-from tracelens.sources.state_table import StateTable, committed_parts, live_parts
 from tracelens.sources.tables import read_table
-from tracelens.streaming.keyed_upsert import read_summary
-from tracelens.streaming.summaries import JOB_STATE, MACHINE_STATE, TASK_STATE
+from tracelens.streaming.keyed_upsert import compact, read_summary, upsert
+from tracelens.streaming.summaries import MACHINE_LOAD, TASK_STATE
 from tracelens.operators import lifecycle
 
 
@@ -28,25 +28,18 @@ def test_batch_order_does_not_matter(spark, data_dir, tmp_path):
     assert _bag(backward) == expected
 
 
-def test_replayed_version_is_not_applied_twice(spark, data_dir, tmp_path):
-    me = read_table(spark, f"{data_dir}/odd", "machine_events")
+def test_replayed_batch_counts_once(spark, data_dir, tmp_path):
+    tu = read_table(spark, f"{data_dir}/odd", "task_usage")
     path = str(tmp_path / "state")
-    table = StateTable(path, MACHINE_STATE.merge)
-    first, second = me.randomSplit([1.0, 1.0], seed=3)
-    table.upsert(spark, MACHINE_STATE.partials(first), version=0)
-    table.upsert(spark, MACHINE_STATE.partials(second), version=1)
-    table.upsert(spark, MACHINE_STATE.partials(second), version=1)
-    assert sorted(committed_parts(spark, path)) == ["v0", "v1"]
-    assert _bag(read_summary(spark, MACHINE_STATE, path)) == _bag(lifecycle.machine_current_state(me))
-
-
-def test_uncommitted_folder_is_ignored(spark, data_dir, tmp_path):
-    me = read_table(spark, f"{data_dir}/sf0.01", "machine_events")
-    path = str(tmp_path / "state")
-    table = StateTable(path, MACHINE_STATE.merge)
-    table.upsert(spark, MACHINE_STATE.partials(me), version=0)
-    os.makedirs(f"{path}/0-000000000001-v1--crashed")
-    assert table.latest_version(spark) == 0
+    first, second = tu.randomSplit([1.0, 1.0], seed=3)
+    for name, batch in (("9", first), ("2", second), ("2", second)):
+        upsert(batch, MACHINE_LOAD, path, name)
+    counts = read_summary(spark, MACHINE_LOAD, path).select("machine_id", "n_rows")
+    assert _bag(counts) == _bag(tu.groupBy("machine_id").count())
+    # Batches without a name are new ones each time.
+    upsert(second, MACHINE_LOAD, path)
+    upsert(second, MACHINE_LOAD, path)
+    assert read_summary(spark, MACHINE_LOAD, path).agg(F.sum("n_rows")).first()[0] == tu.count() + 2 * second.count()
 
 
 def test_stream_resumes_without_loss_or_double_count(spark, data_dir, tmp_path):
@@ -83,44 +76,35 @@ def test_rerun_with_pinned_versions_counts_once(spark, data_dir, tmp_path):
     assert _bag(again) == _bag(lifecycle.task_current_state(te))
 
 
-def test_levels_of_merged_batches_give_the_merged_state(spark, data_dir, tmp_path):
+def test_compacted_table_takes_more_batches(spark, data_dir, tmp_path):
     te = read_table(spark, f"{data_dir}/odd", "task_events")
-    parts = te.randomSplit([1.0] * 7, seed=4)
-    path = str(tmp_path / "s")
-    table = StateTable(path, TASK_STATE.merge, merge_every=2)
-    for i, part in enumerate(parts):
-        table.upsert(spark, TASK_STATE.partials(part), version=i)
-    # Seven batches: four merged twice, two merged once, one as it came.
-    assert [(p.level, p.version) for p in live_parts(committed_parts(spark, path))] == [(2, 3), (1, 5), (0, 6)]
-    assert _bag(TASK_STATE.view(table.read(spark))) == _bag(lifecycle.task_current_state(te))
-    # Reading as of an older version merges only what was committed before it.
-    assert _bag(TASK_STATE.view(table.read(spark, before=5))) == _bag(
-        lifecycle.task_current_state(parts[0].unionByName(parts[1]).unionByName(parts[2])
-                                     .unionByName(parts[3]).unionByName(parts[4])))
+    *early, late = te.randomSplit([1.0] * 4, seed=4)
+    old, new = str(tmp_path / "old"), str(tmp_path / "new")
+    stateful.task_current_state(spark, early, old)
+    compact(spark, TASK_STATE, old, new)
+    assert spark.read.parquet(new).groupBy("job_id", "task_index").count().filter("count > 1").isEmpty()
+    assert _bag(stateful.task_current_state(spark, [late], new)) == _bag(lifecycle.task_current_state(te))
 
 
-def _machine_table(path):
-    return StateTable(path, MACHINE_STATE.merge, merge_every=2)
-
-
-def test_versions_in_any_order_all_count(spark, data_dir, tmp_path):
-    me = read_table(spark, f"{data_dir}/odd", "machine_events")
-    path = str(tmp_path / "s")
-    for version, part in zip((5, 9, 2), me.randomSplit([1.0] * 3, seed=6), strict=True):
-        _machine_table(path).upsert(spark, MACHINE_STATE.partials(part), version=version)
-    assert _bag(read_summary(spark, MACHINE_STATE, path)) == _bag(lifecycle.machine_current_state(me))
-
-
-def test_writers_that_pick_the_same_version_both_count(spark, data_dir, tmp_path):
-    me = read_table(spark, f"{data_dir}/odd", "machine_events")
-    path = str(tmp_path / "s")
-    table = _machine_table(path)
-    first, second, third = me.randomSplit([1.0] * 3, seed=8)
-    # Both writers saw an empty table, and each then merged its own batch with the third one.
-    for name, part in (("a", first), ("b", second), ("c", third)):
-        table._write(MACHINE_STATE.partials(part), 0, 0, name, [])
-    parts = committed_parts(spark, path)
-    for name in ("a", "b"):
-        table._write(table._merged(spark, [parts[name], parts["c"]]), 1, 0, f"m{name}", [name, "c"])
-    assert [p.id for p in live_parts(committed_parts(spark, path))] == ["b", "ma"]
-    assert _bag(read_summary(spark, MACHINE_STATE, path)) == _bag(lifecycle.machine_current_state(me))
+def test_machine_load_stream(spark, data_dir, tmp_path):
+    tu = read_table(spark, f"{data_dir}/odd", "task_usage")
+    source, state, ckpt = (str(tmp_path / n) for n in ("src", "state", "ckpt"))
+    tu.repartition(3).write.parquet(source)
+    got = {r[0]: r[1:] for r in stateful.machine_load_stream(spark, source, state, ckpt, max_files_per_trigger=1).collect()}
+    rates = {}
+    for machine, rate in tu.select("machine_id", "cpu_rate").collect():
+        rates.setdefault(machine, []).append(rate)
+    assert got.keys() == rates.keys()
+    for machine, (n_rows, mean) in got.items():
+        known = [rate for rate in rates[machine] if rate is not None]
+        assert n_rows == len(rates[machine]) and mean == (approx(sum(known) / len(known), nan_ok=True) if known else None)
+
+
+def test_task_event_hourly_counts_stream(spark, data_dir, tmp_path):
+    te = read_table(spark, f"{data_dir}/odd", "task_events")
+    source, state, ckpt = (str(tmp_path / n) for n in ("src", "state", "ckpt"))
+    te.repartition(3).write.parquet(source)
+    got = stateful.task_event_hourly_counts_stream(spark, source, state, ckpt, max_files_per_trigger=1)
+    times = [tuple(r) for r in te.select("time_us", "event_type").collect()]
+    expected = Counter((time // 3_600_000_000, kind) for time, kind in times if time is not None and time != 2**63 - 1)
+    assert {(hour, kind): n for hour, kind, n in got.collect() if hour is not None} == expected

@@ -16,9 +16,8 @@ from tracelens.sources.incremental import ANY_AGE
 from tracelens.sources.csv_shards import read_loaded
 from tracelens.sources.incremental import run_incremental_load
 from tracelens.sources.schemas import SCHEMAS
-from tracelens.sources.state_table import StateTable
 from tracelens.sources.tables import read_table
-from tracelens.streaming.keyed_upsert import Summary, read_stream_summary, read_summary, run_summary_stream
+from tracelens.streaming.keyed_upsert import Summary, read_stream_summary, read_summary, run_summary_stream, upsert
 from tracelens.streaming.summaries import (
     ATTRIBUTE_SNAPSHOT, JOB_STATE, MACHINE_LOAD, MACHINE_STATE, TASK_EVENT_HOURLY_COUNTS, TASK_STATE,
 )
@@ -28,15 +27,12 @@ def upsert_batches(spark: SparkSession, batches: Iterable[DataFrame], summary: S
                    first_version: int | None = None) -> DataFrame:
     """Merge each batch into the state table in turn; return the current result.
 
-    With ``first_version``, batch ``i`` becomes version ``first_version + i``,
-    so re-running the same batches after a failure skips those already
-    committed instead of counting them twice. Without it, each batch is
-    appended after the newest committed version.
+    With ``first_version``, batch ``i`` is named ``first_version + i``, so
+    re-running the same batches after a failure does not count them twice.
+    Without it, every batch counts each time it is given.
     """
-    table = StateTable(state_path, summary.merge)
     for i, batch in enumerate(batches):
-        version = None if first_version is None else first_version + i
-        table.upsert(spark, summary.partials(batch), version=version)
+        upsert(batch, summary, state_path, None if first_version is None else str(first_version + i))
     return read_summary(spark, summary, state_path)
 
 

@@ -1,35 +1,34 @@
-"""Keyed summaries kept current in a state table, from batches or a stream.
+"""Keyed summaries kept current in a Parquet table, from batches or a stream.
 
 A summary is described by its key columns and three functions: ``partials``
 reduces rows to one row per key with a single grouped aggregation,
 ``merge`` combines rows of the same key (associatively), and ``view`` turns
 merged rows into the result columns.
 
-Batches are merged into a :class:`~tracelens.sources.state_table.StateTable`
-with ``merge``. A stream instead runs ``partials`` as Structured Streaming's
-own stateful aggregation: Spark keeps each key's running aggregate in its
-checkpointed state store and, in update mode, hands every micro-batch the
-complete aggregates of the keys it changed. Those rows replace their keys
-in the state table, written as version ``batch_id``; the stream checkpoint
-records which input each batch id covers, and a version that already
-committed is never written again, so a batch replayed after a stop is
-neither lost nor counted twice. No watermark is used: late rows, however
-late, update their key.
+A state table is an ordinary Parquet folder. Every batch appends one row per
+key that it touched, marked with the batch's name, and readers reduce the
+rows with ``merge``. A batch written again under its name, say after a
+failure, counts once. :func:`compact` rewrites the table with one row per key
+when reading has become slow.
+
+A stream runs ``partials`` as Structured Streaming's own stateful aggregation
+and appends, in update mode, the complete aggregates of the keys that each
+micro-batch changed; of those rows the newest of each key counts. No watermark
+is used: late rows, however late, update their key.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracelens.sources.state_table import StateTable
-
 Transform = Callable[[DataFrame], DataFrame]
-BATCH_COLUMN = "_batch_id"
+BATCH_COLUMN = "_batch"
 
 
 @dataclass(frozen=True)
@@ -42,29 +41,37 @@ class Summary:
     view: Transform
 
 
-def _newest_per_key(keys: Sequence[str]) -> Transform:
-    """Keep, for each key, the row written by the latest micro-batch."""
-    def newest(rows: DataFrame) -> DataFrame:
-        order = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-        return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") == 1).drop("_rank")
-    return newest
+def upsert(rows: DataFrame, summary: Summary, state_path: str, batch: str | None = None) -> None:
+    """Add a batch to the state table; one without a name counts every time it is added."""
+    marked = summary.partials(rows).withColumn(BATCH_COLUMN, F.lit(batch or uuid.uuid4().hex))
+    marked.write.mode("append").parquet(state_path)
+
+
+def _merged(spark: SparkSession, summary: Summary, state_path: str) -> DataFrame:
+    rows = spark.read.parquet(state_path).dropDuplicates([*summary.keys, BATCH_COLUMN])
+    return summary.merge(rows.drop(BATCH_COLUMN))
+
+
+def read_summary(spark: SparkSession, summary: Summary, state_path: str) -> DataFrame:
+    """The current result of a summary merged from batches at ``state_path``."""
+    return summary.view(_merged(spark, summary, state_path))
+
 
+def compact(spark: SparkSession, summary: Summary, state_path: str, target: str) -> None:
+    """Write the state of all batches so far to a new table at ``target``, with one row per key.
 
-def _stream_table(summary: Summary, state_path: str) -> StateTable:
-    return StateTable(state_path, _newest_per_key(summary.keys))
+    Later batches go to the new table. Those it holds must not be added to it again, whatever their names.
+    """
+    _merged(spark, summary, state_path).withColumn(BATCH_COLUMN, F.lit(uuid.uuid4().hex)).write.parquet(target)
 
 
 def start_summary_stream(stream: DataFrame, summary: Summary, state_path: str, checkpoint_path: str,
                          available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
     """Start a query that keeps ``summary`` of ``stream`` current at ``state_path``."""
-    table = _stream_table(summary, state_path)
+    def append_keys(updated: DataFrame, batch_id: int) -> None:
+        updated.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("append").parquet(state_path)
 
-    def replace_keys(updated: DataFrame, batch_id: int) -> None:
-        rows = updated.withColumn(BATCH_COLUMN, F.lit(int(batch_id)))
-        table.upsert(updated.sparkSession, rows, version=int(batch_id))
-
-    aggregated = summary.partials(stream)
-    writer = (aggregated.writeStream.outputMode("update").foreachBatch(replace_keys)
+    writer = (summary.partials(stream).writeStream.outputMode("update").foreachBatch(append_keys)
               .option("checkpointLocation", checkpoint_path))
     if query_name:
         writer = writer.queryName(query_name)
@@ -82,15 +89,7 @@ def run_summary_stream(stream: DataFrame, summary: Summary, state_path: str, che
 
 def read_stream_summary(spark: SparkSession, summary: Summary, state_path: str) -> DataFrame:
     """The current result of a summary kept from a stream at ``state_path``."""
-    state = _stream_table(summary, state_path).read(spark)
-    if state is None:
-        raise FileNotFoundError(f"no committed state under {state_path}")
-    return summary.view(state.drop(BATCH_COLUMN))
-
-
-def read_summary(spark: SparkSession, summary: Summary, state_path: str) -> DataFrame:
-    """The current result of a summary merged from batches at ``state_path``."""
-    state = StateTable(state_path, summary.merge).read(spark)
-    if state is None:
-        raise FileNotFoundError(f"no committed state under {state_path}")
-    return summary.view(state)
+    rows = spark.read.parquet(state_path)
+    values = [name for name in rows.columns if name not in summary.keys]
+    newest = F.max_by(F.struct(*values), BATCH_COLUMN).alias("newest")
+    return summary.view(rows.groupBy(*summary.keys).agg(newest).select(*summary.keys, "newest.*").drop(BATCH_COLUMN))
