@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracelens.llm.storage import broadcast_if_small, stored
+from tracelens.llm.storage import broadcast_if_small, spread_join, stored
 from tracelens.llm.words import words
 
 PASSAGE = 10
@@ -78,19 +78,18 @@ def find_passages(docs: DataFrame, items: DataFrame, terms: DataFrame, index: Da
     # Every passage of two words or more was looked up by two terms, and both have to be there.
     meeting = aligned.filter((F.col("low") < F.col("high")) | (F.size("phrase") == 1))
     places = meeting.groupBy("text_key").agg(F.collect_list(F.struct("item", "phrase", "start")).alias("places"))
-    body = docs.select(text_key(F.col(f"`{text}`")).alias("text_key"), F.col(f"`{text}`").alias("body"))
+    body = docs.select(text_key(F.col(f"`{text}`")).alias("text_key"), F.col(f"`{text}`").alias("body")).dropDuplicates(["text_key"])
     row = body.join(places.hint("shuffle_hash"), "text_key").select("text_key", "places", words(F.col("body")).alias("w"))
     row = row.select("text_key", F.transform("places", _matches).alias("places"))
     exact = F.filter("places", lambda p: F.size(p["runs"]) > 0)
     row = row.select("text_key", "places", exact.alias("exact"))
     items_of = lambda places: F.array_distinct(F.transform(places, lambda p: p["item"]))
-    result = row.select(
+    return row.select(
         "text_key",
         _union_length(F.flatten(F.transform("exact", lambda p: p["runs"]))).alias("n_hit"),
         items_of(F.col("exact")).alias("found"),
         F.array_except(items_of(F.col("places")), items_of(F.col("exact"))).alias("near"),
     )
-    return result.dropDuplicates(["text_key"])
 
 
 def _matches(place: Column) -> Column:
@@ -130,7 +129,7 @@ def mark_documents(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id"
     matched = find_passages(docs, items, terms, index, text)
     lengths = index.filter("is_length").select("doc", "text_key", F.col("position").cast("long").alias("n_words"))
     nothing = F.array().cast(matched.schema["found"].dataType)
-    marked = lengths.join(matched, "text_key", "left")
+    marked = spread_join(lengths, matched, "text_key")
     ids = lambda name: F.array_compact(F.coalesce(F.col(name), nothing)).alias(name)
     return marked.select("doc", "text_key", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), ids("found"), ids("near"))
 

@@ -1,10 +1,13 @@
 """Near-duplicate texts by ProbMinHash signatures, banding and exact verification.
 
-A text is a set of word shingles of equal weight. Each shingle sends arrivals of a Poisson process whose rate
-is its weight to random registers; a register keeps the shingle that arrives first. Registers of two
-texts agree with a probability that is the Jaccard similarity of their sets. No arrival after the latest of the registers
-matters, so most shingles stop after one. Texts that agree on a whole band of registers are candidates,
-and a candidate pair counts if the exact Jaccard similarity of its shingle sets reaches the threshold.
+A text is a set of word shingles, each weighted by how often it occurs. Each shingle sends arrivals of a Poisson
+process whose rate is its weight to random registers; a register keeps the shingle that arrives first. Registers of two
+texts agree with a probability that is their probability Jaccard similarity. No arrival after the latest of the registers
+matters, so most shingles stop after one. Texts that agree on a whole band of registers are candidates.
+
+A few lines repeated many times can outweigh the rest of a text, so texts with repeats have a second signature with equal
+weights, whose registers agree as often as the shingle sets overlap. A candidate pair counts if either exact
+similarity, weighted or of the sets, reaches the threshold. For texts without repeats the two are the same.
 
 Copies of a text are one node. In a bucket, every text is first compared with the smallest one, which ties most
 large groups together. Then all pairs of a bucket that are still in different classes are compared, in cells of
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from tracelens.llm.batches import blocks, mix, word_hashes
 from tracelens.llm.components import components
 from tracelens.llm.decontamination import text_key
-from tracelens.llm.storage import stored
+from tracelens.llm.storage import spread_join, stored
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -74,72 +77,99 @@ def signature(elements: np.ndarray, weights: np.ndarray, registers: int = REGIST
     return owner
 
 
+def weighted_similarity(a: np.ndarray, weights_a: np.ndarray, b: np.ndarray, weights_b: np.ndarray) -> float:
+    """Probability Jaccard similarity of two weighted sets, each given by its sorted elements and their weights.
+
+    A shared element counts by its share of all weight once both sets are scaled to give it the weight 1, where
+    every element has the larger of its two weights. Ordered by the ratio of their weights, the elements that are
+    larger in ``b`` come after those that are larger in ``a``, so running sums give all shares at once.
+    """
+    _, in_a, in_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    if not len(in_a):
+        return 0.0
+    x, y = weights_a[in_a].astype(np.float64), weights_b[in_b].astype(np.float64)
+    order = np.argsort(y / x)
+    x, y = x[order], y[order]
+    larger_in_a = weights_a.sum() - x.sum() + np.cumsum(x)
+    larger_in_b = weights_b.sum() - np.cumsum(y)
+    return float((1 / (larger_in_a / x + larger_in_b / y)).sum())
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bands = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
         keys = batch.column(0)
-        rows, buckets, sketches, sizes = [], [], [], []
+        rows, buckets, ends, sketches, sizes = [], [], [0], [], []
         for row, data, offsets in blocks(batch.column(1)):
             hashes, first = word_hashes(data, offsets)
             for i in range(len(offsets) - 1):
-                parts = shingles(hashes[first[i] : first[i + 1]])
+                parts, counts = np.unique(shingles(hashes[first[i] : first[i + 1]]), return_counts=True)
                 if not len(parts):
                     continue
-                # Similarity is that of the sets, so a shingle weighs the same however often it is repeated.
-                parts = np.unique(parts)
                 # One byte of each register is enough for both the bands and the sketch.
-                owner = mix(signature(parts, np.ones(len(parts)))).astype(np.uint8)
-                band = np.zeros(BANDS, np.uint64)
-                for column in owner.astype(np.uint64).reshape(BANDS, ROWS).T:
-                    band = mix(band * _GOLDEN + column)
+                owners = [mix(signature(parts, np.ones(len(parts)))).astype(np.uint8)]
+                if counts.max() > 1:
+                    owners.append(mix(signature(parts, counts.astype(np.float64))).astype(np.uint8))
+                for owner in owners:
+                    band = np.zeros(BANDS, np.uint64)
+                    for column in owner.astype(np.uint64).reshape(BANDS, ROWS).T:
+                        band = mix(band * _GOLDEN + column)
+                    buckets.append(mix(band + bands).view(np.int64))
                 rows.append(row + i)
-                buckets.append(mix(band + bands).view(np.int64))
-                sketches.append(owner.tobytes())
+                ends.append(BANDS * len(buckets))
+                sketches.append(owners[0].tobytes() + owners[-1].tobytes())
                 sizes.append(len(parts))
         flat = pa.array(np.concatenate(buckets) if buckets else np.zeros(0, np.int64))
-        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * BANDS), flat)
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)
         columns = [keys.take(pa.array(rows, pa.int64())), lists, pa.array(sketches, pa.binary()), pa.array(sizes, pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["node", "buckets", "sketch", "size"])
 
 
+def _registers(sketches: pa.Array) -> np.ndarray:
+    """Registers of each text, first with equal weights and then weighted."""
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(-1, 2, REGISTERS)
+
+
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sketches agree in enough registers."""
     for batch in batches:
         if batch.num_rows:
-            left, right = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, REGISTERS) for i in (2, 3))
-            batch = batch.filter(pa.array((left == right).mean(axis=1) >= LEAST_ESTIMATE))
+            estimate = (_registers(batch.column(2)) == _registers(batch.column(3))).mean(axis=2).max(axis=1)
+            batch = batch.filter(pa.array(estimate >= LEAST_ESTIMATE))
         yield batch.select([0, 1])
 
 
-def _sets(texts: pa.Array) -> list[np.ndarray]:
-    """The shingle set of each text."""
+def _sets(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The shingles of each text and how often they occur."""
     out = []
     for _, data, offsets in blocks(texts):
         hashes, first = word_hashes(data, offsets)
-        out += [np.unique(shingles(hashes[first[i] : first[i + 1]])) for i in range(len(offsets) - 1)]
+        out += [np.unique(shingles(hashes[first[i] : first[i + 1]]), return_counts=True) for i in range(len(offsets) - 1)]
     return out
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Exact Jaccard similarity of the shingle sets of each pair of texts."""
+    """Exact similarity of each pair of texts: that of the shingle sets or the weighted one, whichever is higher."""
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
             part = batch.slice(at, 256)
             share = []
-            for a, b in zip(_sets(part.column(2)), _sets(part.column(3)), strict=True):
+            for (a, counts_a), (b, counts_b) in zip(_sets(part.column(2)), _sets(part.column(3)), strict=True):
                 common = len(np.intersect1d(a, b, assume_unique=True))
-                share.append(common / max(1, len(a) + len(b) - common))
+                of_sets = common / max(1, len(a) + len(b) - common)
+                repeats = counts_a.max(initial=1) > 1 or counts_b.max(initial=1) > 1
+                share.append(max(of_sets, weighted_similarity(a, counts_a, b, counts_b)) if repeats else of_sets)
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(share, pa.float64())], ["a", "b", "similarity"])
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The pairs ``a``, ``b`` that reach the threshold."""
+    """The pairs ``a``, ``b`` that reach the threshold. One ``a`` may have very many ``b``, so it is joined last and in parts."""
     side = lambda frame, name, value: frame.select(F.col("node").alias(name), F.col(value).alias(f"{value}_{name}"))
-    likely = pairs.join(side(sketches, "a", "sketch"), "a").join(side(sketches, "b", "sketch"), "b")
+    likely = spread_join(pairs.join(side(sketches, "b", "sketch"), "b"), side(sketches, "a", "sketch"), "a", F.xxhash64("b"))
     likely = stored(likely.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_likely, "a long, b long"))
     needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    bodies = stored(texts.join(needed.hint("shuffle_hash"), "node").dropDuplicates(["node"]))
-    both = likely.join(side(bodies, "a", "body"), "a").join(side(bodies, "b", "body"), "b").select("a", "b", "body_a", "body_b")
+    bodies = stored(texts.dropDuplicates(["node"]).join(needed.hint("shuffle_hash"), "node"))
+    both = spread_join(likely.join(side(bodies, "b", "body"), "b"), side(bodies, "a", "body"), "a", F.xxhash64("b")).select("a", "b", "body_a", "body_b")
     return stored(both.mapInArrow(_similar, "a long, b long, similarity double").filter(F.col("similarity") >= threshold))
 
 
@@ -165,15 +195,15 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for cell in _cells(batches):
         node_class, side, band = cell.column(2).to_numpy(), cell.column(3).to_numpy(), cell.column(4)[0].as_py()
-        sketches = np.frombuffer(b"".join(cell.column(5).to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        sketches = _registers(cell.column(5))
         across = side.min() != side.max()
         found = np.zeros(len(side), bool)
         for i in np.flatnonzero(side == side.min()):
             others = np.flatnonzero((node_class != node_class[i]) & ((side != side[i]) if across else (np.arange(len(side)) > i)))
-            equal = sketches[others] == sketches[i]
-            likely = equal.sum(axis=1) >= LEAST_ESTIMATE * REGISTERS
-            others, equal = others[likely], equal[likely, : band * ROWS]
-            others = others[~equal.reshape(len(others), band, ROWS).all(axis=2).any(axis=1)]
+            others = others[(sketches[others] == sketches[i]).mean(axis=2).max(axis=1) >= LEAST_ESTIMATE]
+            # Either signature of one text may share a bucket with either of the other.
+            lower = sketches[others, :, None, : band * ROWS] == sketches[i, None, :, : band * ROWS]
+            others = others[~lower.reshape(len(others), 4, band, ROWS).all(axis=3).any(axis=(1, 2))]
             found[others] = True
             found[i] |= len(others) > 0
         if found.any():
@@ -186,9 +216,10 @@ def _new_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[
         node, node_class, side = (cell.column(i).to_numpy() for i in (1, 2, 3))
         node_class, across = node_class.copy(), side.min() != side.max()
         sets = _sets(cell.column(4))
-        size = np.array([len(s) for s in sets])
-        begin = np.cumsum(size) - size
-        distinct, number = np.unique(np.concatenate(sets), return_inverse=True)
+        size, total = np.array([len(s) for s, _ in sets]), np.array([counts.sum() for _, counts in sets])
+        begin, repeats = np.cumsum(size) - size, total > size
+        distinct, number = np.unique(np.concatenate([s for s, _ in sets]), return_inverse=True)
+        counts = np.concatenate([counts for _, counts in sets])
         inside, links = np.zeros(len(distinct), np.int64), []
         for i in np.flatnonzero(side == side.min()):
             others = (node_class != node_class[i]) & ((side != side[i]) if across else (np.arange(len(side)) > i))
@@ -196,9 +227,16 @@ def _new_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[
                 continue
             own = number[begin[i] : begin[i] + size[i]]
             inside[own] = 1
-            common = np.add.reduceat(inside[number], begin)
+            shared = inside[number]
             inside[own] = 0
-            for j in np.flatnonzero(others & (common / (size + size[i] - common) >= threshold)):
+            common = np.add.reduceat(shared, begin)
+            similar = common / (size + size[i] - common) >= threshold
+            # The weighted similarity is at most the share of a text's weight that lies on common shingles.
+            maybe = others & ~similar & (repeats | repeats[i])
+            if maybe.any():
+                for j in np.flatnonzero(maybe & (np.add.reduceat(shared * counts, begin) >= threshold * total)):
+                    similar[j] = weighted_similarity(*sets[i], *sets[j]) >= threshold
+            for j in np.flatnonzero(others & similar):
                 if node_class[j] != node_class[i]:
                     links.append((node[i], node[j]))
                     node_class[node_class == node_class[j]] = node_class[i]
@@ -226,7 +264,7 @@ def _remaining_links(member: DataFrame, classes: DataFrame, sketches: DataFrame,
     cell = F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))
     met = met.select(cell.alias("cell"), "node", "class", (F.col("block") > F.col("other")).cast("int").alias("side"), "band", "sketch")
     alike = stored(met.repartition("cell").sortWithinPartitions("cell").mapInArrow(_alike, "cell long, node long, class long, side int"))
-    bodies = texts.join(alike.select("node").distinct().hint("shuffle_hash"), "node").dropDuplicates(["node"])
+    bodies = texts.dropDuplicates(["node"]).join(alike.select("node").distinct().hint("shuffle_hash"), "node")
     full = alike.join(bodies, "node").select("cell", "node", "class", "side", "body")
     return full.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda batches: _new_links(batches, threshold), "a long, b long")
 
@@ -239,7 +277,7 @@ def duplicate_classes(docs: DataFrame, text: str = "text", threshold: float = SI
     texts = docs.select(text_key(F.col(f"`{text}`")).alias("node"), F.col(f"`{text}`").alias("body"))
     signed = stored(texts.mapInArrow(_signatures, "node long, buckets array<long>, sketch binary, size long"))
     sketches = signed.select("node", "sketch").dropDuplicates(["node"])
-    member = signed.select("node", "size", F.posexplode("buckets").alias("band", "bucket")).distinct()
+    member = signed.select("node", "size", F.posexplode("buckets").alias("band", "bucket")).withColumn("band", F.col("band") % BANDS).distinct()
     shared = member.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     member = stored(member.join(shared, "bucket").select("bucket", "band", "node", "size", "hub"))
     first = member.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
@@ -262,7 +300,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     body, doc = F.col(f"`{text}`"), F.col(f"`{doc_id}`")
     worded = F.coalesce(body, F.lit("")).rlike(WORDED)
     rows = docs.select(doc.alias("doc"), text_key(body).alias("text_key"), F.xxhash64(doc, text_key(body)).alias("row_key"), worded.alias("worded"))
-    joined = rows.join(classes, rows["text_key"] == classes["node"], "left")
+    joined = spread_join(rows, classes.withColumnRenamed("node", "text_key"), "text_key")
     return joined.select("doc", "text_key", "row_key", F.when(F.col("worded"), F.coalesce("component", "text_key")).alias("class"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracelens.llm import decontamination, language, licences, line_cleaning, near_duplicates, packing, token_counts, toxicity, url_rules, weak_quality
-from tracelens.llm.storage import shared_folder
+from tracelens.llm.storage import shared_folder, spread_join, stored
 
 
 URL_RULES = [
@@ -74,9 +74,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the class of its copies and near-duplicates, and the size of that class."""
-    groups = near_duplicates.near_duplicate_groups(table(spark, folder, "documents").select("doc_id", "text"))
+    groups = stored(near_duplicates.near_duplicate_groups(table(spark, folder, "documents").select("doc_id", "text")).select("doc", "class"))
     sizes = groups.groupBy("class").agg(F.count("*").alias("class_size"), F.min("doc").alias("class_id"))
-    joined = groups.join(sizes, "class", "left")
+    joined = spread_join(groups, sizes.filter("class is not null"), "class")
     return joined.select(F.col("doc").alias("doc_id"), F.coalesce("class_id", "doc").alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))
 
 

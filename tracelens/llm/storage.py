@@ -1,11 +1,11 @@
-"""Intermediate tables in the cluster's shared folder, and size-checked broadcasts."""
+"""Intermediate tables in the cluster's shared folder, size-checked broadcasts, and joins that split hot keys."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
@@ -41,3 +41,21 @@ def broadcast_if_small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     A larger one is returned as it is, and Spark joins it by a shuffle.
     """
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def spread_join(rows: DataFrame, values: DataFrame, key: str, order: Column | None = None) -> DataFrame:
+    """Left join of rows to the one row of ``values`` with their key, where one key may hold most rows.
+
+    A key with more than a thousandth of all rows is dealt out in parts of about that size, each with its own copy
+    of the value. There are fewer than a thousand such keys and two thousand such parts, however large the table.
+    ``order`` deals the rows out and has to be the same if a task runs again. Without it that is their
+    place in the table, which suits rows that are read from files.
+    """
+    total = rows.count()
+    counts = rows.groupBy(F.col(key).alias("_key")).count().filter(F.col("count") * 1000 > total)
+    hot = F.broadcast(stored(counts.select("_key", F.ceil(F.col("count") * 1000 / F.lit(total)).alias("_parts"))))
+    is_hot, parts = F.col(key).eqNullSafe(F.col("_key")), F.coalesce("_parts", F.lit(1))
+    order = F.monotonically_increasing_id() if order is None else order
+    dealt = rows.join(hot, is_hot, "left").withColumn("_part", F.pmod(order, parts)).drop("_key", "_parts")
+    copies = values.join(hot, is_hot, "left").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).drop("_key", "_parts")
+    return dealt.join(copies, [key, "_part"], "left").drop("_part")

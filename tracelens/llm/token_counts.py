@@ -1,6 +1,6 @@
 """Token counts with a cache by content, so that no text is ever encoded twice.
 
-The cache is a Parquet folder of content digests, tokenizer digests and counts. A run looks all
+The cache is a Parquet folder of content digests and counts, partitioned by tokenizer digest. A run looks all
 contents up, encodes each distinct miss once, appends the new counts and reads its results from the
 cache. Runs at the same time may append the same content twice, which changes no result.
 """
@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracelens.llm.storage import spread_join
 from tracelens.llm.tokens import token_counter
 
 CACHE = "tokenizer string, content string, n_tokens long"
@@ -51,7 +52,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str, text: str = "
 
     distinct = docs.select(digest.alias("content"), body.alias("body")).dropDuplicates(["content"])
     misses = distinct.join(cached_counts(spark, cache, version), "content", "left_anti")
-    misses.mapInArrow(encode, CACHE).write.mode("append").parquet(cache)
+    misses.mapInArrow(encode, CACHE).write.mode("append").partitionBy("tokenizer").parquet(cache)
 
     row = docs.select(digest.alias("content"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "n_tokens"]).alias("row"))
-    return row.join(cached_counts(spark, cache, version), "content").select("row.*", "n_tokens")
+    return spread_join(row, cached_counts(spark, cache, version), "content").select("row.*", "n_tokens")
