@@ -165,11 +165,11 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` that reach the threshold. One ``a`` may have very many ``b``, so it is joined last and in parts."""
     side = lambda frame, name, value: frame.select(F.col("node").alias(name), F.col(value).alias(f"{value}_{name}"))
-    likely = spread_join(pairs.join(side(sketches, "b", "sketch"), "b"), side(sketches, "a", "sketch"), "a", F.xxhash64("b"))
+    likely = spread_join(pairs.join(side(sketches, "b", "sketch"), "b"), side(sketches, "a", "sketch"), "a", F.xxhash64("b"), pairs)
     likely = stored(likely.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_likely, "a long, b long"))
     needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     bodies = stored(texts.dropDuplicates(["node"]).join(needed.hint("shuffle_hash"), "node"))
-    both = spread_join(likely.join(side(bodies, "b", "body"), "b"), side(bodies, "a", "body"), "a", F.xxhash64("b")).select("a", "b", "body_a", "body_b")
+    both = spread_join(likely.join(side(bodies, "b", "body"), "b"), side(bodies, "a", "body"), "a", F.xxhash64("b"), likely).select("a", "b", "body_a", "body_b")
     return stored(both.mapInArrow(_similar, "a long, b long, similarity double").filter(F.col("similarity") >= threshold))
 
 
@@ -280,7 +280,7 @@ def duplicate_classes(docs: DataFrame, text: str = "text", threshold: float = SI
     member = signed.select("node", "size", F.posexplode("buckets").alias("band", "bucket")).withColumn("band", F.col("band") % BANDS).distinct()
     shared = member.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1")
     member = stored(member.join(shared, "bucket").select("bucket", "band", "node", "size", "hub"))
-    first = member.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
+    first = stored(member.filter("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct())
     links = _verified(first, sketches, texts, threshold).select("a", "b")
     classes = stored(components(links))
     more = stored(_remaining_links(member, classes, sketches, texts, threshold))

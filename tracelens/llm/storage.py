@@ -43,16 +43,18 @@ def broadcast_if_small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
 
 
-def spread_join(rows: DataFrame, values: DataFrame, key: str, order: Column | None = None) -> DataFrame:
+def spread_join(rows: DataFrame, values: DataFrame, key: str, order: Column | None = None, keys: DataFrame | None = None) -> DataFrame:
     """Left join of rows to the one row of ``values`` with their key, where one key may hold most rows.
 
     A key with more than a thousandth of all rows is dealt out in parts of about that size, each with its own copy
     of the value. There are fewer than a thousand such keys and two thousand such parts, however large the table.
     ``order`` deals the rows out and has to be the same if a task runs again. Without it that is their
-    place in the table, which suits rows that are read from files.
+    place in the table, which suits rows that are read from files. ``keys`` has the keys of all rows
+    where those are cheaper to read elsewhere.
     """
-    total = rows.count()
-    counts = rows.groupBy(F.col(key).alias("_key")).count().filter(F.col("count") * 1000 > total)
+    keys = rows if keys is None else keys
+    total = keys.count()
+    counts = keys.groupBy(F.col(key).alias("_key")).count().filter(F.col("count") * 1000 > total)
     hot = F.broadcast(stored(counts.select("_key", F.ceil(F.col("count") * 1000 / F.lit(total)).alias("_parts"))))
     is_hot, parts = F.col(key).eqNullSafe(F.col("_key")), F.coalesce("_parts", F.lit(1))
     order = F.monotonically_increasing_id() if order is None else order
