@@ -24,12 +24,9 @@ def test_stages_keep_clashing_columns(spark, data_dir):
 
 
 def test_repeated_ids_do_not_swell_the_sample(spark, monkeypatch):
-    """Made-up texts, most of them under one id."""
+    """Made-up texts, most of them under one id. Every different one is learned from, once."""
     monkeypatch.setattr(toxicity, "TRAINING_DOCUMENTS", 20)
-    sizes = []
-    monkeypatch.setattr(toxicity.ToxicityModel, "train", lambda self, texts, toxic, langs: sizes.append(len(texts)))
-    monkeypatch.setattr(toxicity.ToxicityModel, "calibrate", lambda *rest: None)
     docs = spark.range(5000).select(F.when(F.col("id") < 40, F.col("id")).otherwise(0).alias("doc_id"), F.concat(F.lit("text "), (F.col("id") % 2000).cast("string")).alias("text"), F.lit("en").alias("lang"))
     labels = spark.range(40).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("toxic"))
-    toxicity.train_toxicity(docs, labels, F.lit(True))
-    assert 20 < sizes[0] <= 40
+    model = toxicity.train_toxicity(docs, labels, F.lit(True))
+    assert model.fitted + model.checked == 39 + 2000

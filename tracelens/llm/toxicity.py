@@ -1,12 +1,16 @@
-"""A convolutional text classifier for toxicity, trained in numpy.
+"""A convolutional text classifier for toxicity, trained on all labelled documents.
 
 A word is the sum of the hashed embeddings of itself and its first letters, so that inflected and new forms
 of a word are known by their stem. Filters over one to three words slide over the whole text, and the
 strongest response of each decides. Thresholds are calibrated by language, which is told from the words.
+
+Words are counted over all documents first. Then every task fits the filters and embeddings to its own part of
+them, beginning from those counts, and the changes are averaged.
 """
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,11 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracelens.llm.batches import blocks, mix, span_hashes, word_spans
+from tracelens.llm.storage import broadcast_if_small, stored
 
 BUCKETS = 1 << 16
 STEMS = (4, 5, 6, 7)  # bytes
 SIZE, FILTERS, WIDTHS = 12, 8, (1, 2, 3)
-TRAINING_DOCUMENTS = 6_000  # of each class at most
+TRAINING_DOCUMENTS = 6_000  # that one task fits to, on average
+STEPS = 1024  # of thresholds, in one unit of the logit
 EPOCHS, BATCH, RATE = 3, 64, 0.1
 
 
@@ -41,6 +47,7 @@ class ToxicityModel:
         self.bias = np.float32(0)
         self.profile = np.zeros((BUCKETS, max(1, len(languages))), np.float32)
         self.cut = np.zeros(max(1, len(languages)))
+        self.fitted = self.checked = 0  # documents that set the weights and the thresholds
 
     def respond(self, buckets: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Strongest response of every filter in every text, where it is, and the word vectors."""
@@ -72,28 +79,39 @@ class ToxicityModel:
                 where[i] = np.where(top[i] > 0, first[i] + out[first[i] : first[i + 1]].argmax(axis=0), -1)
         return where
 
-    def train(self, texts: pa.Array, toxic: np.ndarray, langs: np.ndarray) -> None:
-        """Fit to labelled texts. Embeddings begin with the class log-odds of their bucket."""
-        rows = [(buckets[first[i] : first[i + 1]]) for _, data, offsets in blocks(texts) for buckets, first in [features(data, offsets)] for i in range(len(offsets) - 1)]
-        seen = np.ones((2, BUCKETS))
-        for buckets, label in zip(rows, toxic, strict=True):
-            seen[label, np.unique(buckets)] += 1
-        sizes = np.bincount(toxic, minlength=2) + 2
-        odds = np.log(seen[1] / sizes[1]) - np.log(seen[0] / sizes[0])
-        self.embedding[:, 0] = np.clip(odds, -1, 4) * (seen.sum(axis=0) > 4)
+    def begin(self, seen: np.ndarray, sizes: np.ndarray) -> None:
+        """Embeddings begin with the class log-odds of their bucket.
+
+        ``seen`` counts the documents with each bucket: clean ones, toxic ones, then those of every language.
+        """
+        both = seen[:2] + 1
+        odds = np.log(both[1] / (sizes[1] + 2)) - np.log(both[0] / (sizes[0] + 2))
+        self.embedding[:, 0] = np.clip(odds, -1, 4) * (both.sum(axis=0) > 4)
         self.filters[0][0, 0, :] = 0.5
         self.output[:FILTERS] = 0.3
-        for i, name in enumerate(self.languages):
-            for buckets in [b for b, lang in zip(rows, langs, strict=True) if lang == name]:
-                self.profile[np.unique(buckets[:, 0]), i] += 1
-        self.profile = np.log((self.profile + 0.1) / (self.profile.sum(axis=0) + 0.1 * BUCKETS))
-        weight = np.where(toxic == 1, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (toxic == 0).sum())) * len(toxic)
+        profile = seen[2:].T if self.languages else self.profile
+        self.profile = np.log((profile + 0.1) / (profile.sum(axis=0) + 0.1 * BUCKETS)).astype(np.float32)
+
+    def train(self, texts: pa.Array, toxic: np.ndarray, sizes: np.ndarray) -> None:
+        """Fit to labelled texts; ``sizes`` has the documents of both classes in all parts."""
+        rows = [buckets[first[i] : first[i + 1]] for _, data, offsets in blocks(texts) for buckets, first in [features(data, offsets)] for i in range(len(offsets) - 1)]
+        weight = 0.5 * sizes.sum() / np.maximum(1, sizes)[toxic]
         random = np.random.default_rng(11)
         for epoch in range(EPOCHS):
             order = random.permutation(len(rows))
             for begin in range(0, len(order), BATCH):
                 self._step([rows[i] for i in order[begin : begin + BATCH]], toxic[order[begin : begin + BATCH]], weight[order[begin : begin + BATCH]], RATE / (1 + epoch))
 
+    def weights(self) -> np.ndarray:
+        return np.concatenate([part.ravel() for part in (self.embedding, *self.filters, self.output, self.bias)])
+
+    def move(self, change: np.ndarray) -> None:
+        """Add a change of all ``weights``."""
+        parts = [self.embedding, *self.filters, self.output]
+        for part, step in zip(parts, np.split(change[:-1], np.cumsum([part.size for part in parts])[:-1]), strict=True):
+            part += step.reshape(part.shape)
+        self.bias += change[-1]
+
     def _step(self, rows: list[np.ndarray], labels: np.ndarray, weight: np.ndarray, rate: float) -> None:
         buckets = np.concatenate(rows)
         first = np.concatenate([[0], np.cumsum([len(row) for row in rows])])
@@ -122,50 +140,112 @@ class ToxicityModel:
             tongue[full] = np.add.reduceat(self.profile[buckets[:, 0]], first[full]).argmax(axis=1)
         return self.respond(buckets, first)[0] @ self.output + self.bias, tongue
 
-    def calibrate(self, texts: pa.Array, toxic: np.ndarray, odds: float) -> None:
-        """Move each language's threshold to where fewest texts are judged wrongly, at the corpus's odds of toxic texts."""
-        found = [self.logits(data, offsets) for _, data, offsets in blocks(texts)]
-        logit, tongue = (np.concatenate(part) for part in zip(*found, strict=True))
-        weight = np.where(toxic == 1, odds * (toxic == 0).sum() / max(1, toxic.sum()), 1.0)
+    def calibrate(self, found: pa.Table) -> None:
+        """Move each language's threshold to where fewest texts are judged wrongly.
+
+        ``found`` has the numbers of clean and toxic texts for each language and step of the logit.
+        """
+        tongue, step, clean, toxic = (found[name].to_numpy() for name in ("tongue", "step", "clean", "toxic"))
         for i in range(len(self.cut)):
-            own = np.flatnonzero(tongue == i)
-            if len(np.unique(toxic[own])) < 2:
-                own = np.arange(len(logit))
-            own = own[np.argsort(logit[own])]
+            own = tongue == i
+            if not (clean[own].any() and toxic[own].any()):
+                own = np.ones(len(tongue), bool)
+            steps, place = np.unique(step[own], return_inverse=True)
             # Wrong if the cut lies before each place: toxic ones below it, others above.
-            missed = np.concatenate([[0], np.cumsum(np.where(toxic[own] == 1, weight[own], 0))])
-            false = np.concatenate([np.cumsum(np.where(toxic[own] == 0, weight[own], 0)[::-1])[::-1], [0]])
-            wrong = missed + false
-            best = np.flatnonzero(wrong <= wrong.min() + 1e-9)
-            place = best[len(best) // 2]
-            edge = np.concatenate([[logit[own[0]] - 1], logit[own], [logit[own[-1]] + 1]])
-            self.cut[i] = (edge[place] + edge[place + 1]) / 2
+            missed = np.concatenate([[0], np.cumsum(np.bincount(place, toxic[own]))])
+            false = np.concatenate([np.cumsum(np.bincount(place, clean[own])[::-1])[::-1], [0]])
+            best = np.flatnonzero(missed + false == (missed + false).min())
+            middle = best[len(best) // 2]
+            edge = np.concatenate([[steps[0] - STEPS], steps, [steps[-1] + STEPS]])
+            self.cut[i] = (edge[middle] + edge[middle + 1]) / 2 / STEPS
+
+
+def _summed(parts: DataFrame, dtype: type) -> np.ndarray:
+    """Sum of the vectors that the tasks return, most of it done by other tasks."""
+    return parts.rdd.map(lambda row: np.frombuffer(row[0], dtype)).treeReduce(np.add, depth=3)
+
+
+def _count_words(docs: DataFrame, languages: list[str]) -> np.ndarray:
+    """Documents with each bucket: clean ones, toxic ones, then those of every language."""
+    place = {name: 2 + i for i, name in enumerate(languages)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros((2 + len(place), BUCKETS))
+        for batch in batches:
+            toxic, langs = batch.column("toxic").to_pylist(), batch.column("lang").to_pylist()
+            for row, data, offsets in blocks(batch.column("body")):
+                buckets, first = features(data, offsets)
+                for i in range(len(first) - 1):
+                    own = buckets[first[i] : first[i + 1]]
+                    seen[toxic[row + i], np.unique(own)] += 1
+                    if langs[row + i] is not None:
+                        seen[place[langs[row + i]], np.unique(own[:, 0])] += 1
+        yield pa.RecordBatch.from_pydict({"seen": [seen.tobytes()]})
+
+    return _summed(docs.select("toxic", "lang", "body").mapInArrow(count, "seen binary"), np.float64).reshape(-1, BUCKETS)
+
+
+def _fit(docs: DataFrame, parts: int, model: ToxicityModel, sizes: np.ndarray) -> None:
+    """Fit to every ``part`` of the documents by itself and average the changes, each embedding's over the parts that have it."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def fit(part: pa.Table) -> pa.Table:
+        own, part = copy.deepcopy(shared.value), part.sort_by("place").combine_chunks()
+        before = own.weights()
+        own.train(pa.concat_arrays(part["body"].chunks), part["toxic"].to_numpy().astype(int), sizes)
+        change = own.weights() - before
+        moved = change[: own.embedding.size].reshape(own.embedding.shape).any(axis=1)
+        return pa.table({"change": [np.concatenate([change, moved, [1, len(part)]]).astype(np.float32).tobytes()]})
+
+    total = _summed(docs.select("part", "place", "toxic", "body").repartition(parts, "part").groupBy("part").applyInArrow(fit, "change binary"), np.float32)
+    change, moved, (fits, documents) = np.split(total, [-2 - BUCKETS, -2])
+    times = np.full(len(change), fits)
+    times[: model.embedding.size] = np.repeat(np.maximum(1, moved), SIZE)
+    model.move(change / times)
+    model.fitted = int(documents)
+
+
+def _calibrate(docs: DataFrame, model: ToxicityModel) -> None:
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in blocks(batch.column("body")):
+                logit, tongue = shared.value.logits(data, offsets)
+                yield pa.RecordBatch.from_arrays([pa.array(tongue), pa.array(np.rint(logit * STEPS).astype(np.int64)), batch.column("toxic").slice(row, len(logit))], ["tongue", "step", "toxic"])
+
+    judged = docs.select("toxic", "body").mapInArrow(judge, "tongue long, step long, toxic int")
+    found = judged.groupBy("tongue", "step").agg(F.count_if(F.col("toxic") == 0).alias("clean"), F.count_if(F.col("toxic") == 1).alias("toxic")).toArrow()
+    model.calibrate(found)
+    model.checked = int(found["clean"].to_numpy().sum() + found["toxic"].to_numpy().sum())
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, may_learn: Column, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", label: str = "toxic") -> ToxicityModel | None:
-    """A model from labelled documents for which ``may_learn`` holds; none unless both classes occur.
+    """A model from all labelled documents for which ``may_learn`` holds; none unless both classes occur.
 
-    It learns from at most 6,000 documents of each class, chosen by a hash of their text. Rows that repeat an id with
-    another text are documents of their own, and exact repeats count as one.
+    From a thousand documents on, a fifth of them sets the thresholds and the others the weights. Rows that repeat an
+    id with another text are documents of their own, and exact repeats count as one.
     """
     marks = labels.filter(F.col(label).isin(0, 1)).groupBy(F.col(doc_id).alias("id")).agg(F.max(label).cast("int").alias("toxic"))
     rows = docs.filter(may_learn).select(F.col(f"`{doc_id}`").alias("id"), F.coalesce(F.col(f"`{text}`"), F.lit("")).alias("body"), F.col(f"`{lang}`").alias("lang"))
     rows = rows.withColumn("k", F.xxhash64("body"))
-    known = marks.join(rows.select("id", "k"), "id")
+    known = stored(marks.join(rows.select("id", "k"), "id").distinct())
     sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
-    picked = [known.filter(F.col("toxic") == value).orderBy("k", "id").limit(TRAINING_DOCUMENTS) for value in (0, 1)]
-    chosen = F.broadcast(picked[0].union(picked[1]).distinct())
-    sample = rows.join(chosen, ["id", "k"]).dropDuplicates(["id", "k"]).select("k", "toxic", "lang", "body").toArrow().sort_by([("k", "ascending")])
-    toxic, langs = sample["toxic"].to_numpy().astype(int), np.array(sample["lang"].to_pylist(), object)
-    texts = sample["body"].combine_chunks()
-    texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
-    model = ToxicityModel(sorted({name for name in langs if name is not None}))
-    held = np.arange(len(toxic)) % 5 == 0 if len(toxic) >= 1000 else np.zeros(len(toxic), bool)
-    model.train(texts.filter(pa.array(~held)), toxic[~held], langs[~held])
-    check = held if held.any() else ~held
-    model.calibrate(texts.filter(pa.array(check)), toxic[check], sizes[1] / sizes[0])
+    total = sum(sizes.values())
+    place = F.xxhash64("id", "k")
+    held = (F.pmod(place, F.lit(5)) == 0) if total >= 1000 else F.lit(None).cast("boolean")
+    parts = -(-total // TRAINING_DOCUMENTS)
+    known = known.select("*", place.alias("place"), held.alias("held"), F.pmod(F.xxhash64("k", "id"), F.lit(parts)).alias("part"))
+    learned = stored(rows.join(broadcast_if_small(known), ["id", "k"]).dropDuplicates(["id", "k"]).drop("id", "k"))
+    fitted, checked = learned.filter("held is null or not held"), learned.filter("held is null or held")
+    model = ToxicityModel(sorted(row["lang"] for row in fitted.select("lang").distinct().collect() if row["lang"] is not None))
+    counts = {row["toxic"]: row["count"] for row in fitted.groupBy("toxic").count().collect()}
+    sizes = np.array([counts.get(value, 0) for value in (0, 1)])
+    model.begin(_count_words(fitted, model.languages), sizes)
+    _fit(fitted, parts, model, sizes)
+    _calibrate(checked, model)
     return model
 
 
