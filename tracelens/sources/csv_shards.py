@@ -23,10 +23,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tracelens.session import open_file_per_partition
 from tracelens.sources.schemas import MANDATORY, SCHEMAS, SHARD_PATTERN
 
 STATUS_OK = "ok"
 STATUS_QUARANTINE = "quarantine"
+STATUSES = (STATUS_OK, STATUS_QUARANTINE)
 LOAD_EXTRA_COLUMNS = ("shard", "raw_fields")
 # Holds the full text of lines whose number of fields is not the declared one.
 ODD_LINE = "_odd_line"
@@ -156,7 +158,9 @@ def load_table(spark: SparkSession, paths: str | list[str], table: str, output_p
     ``output_path`` must not exist yet. The rows land under
     ``load_status=ok`` and ``load_status=quarantine`` in one write.
     """
-    classify(read_raw(spark, paths, table), table).write.partitionBy("load_status").parquet(output_path)
+    rows = classify(read_raw(spark, paths, table), table)
+    with open_file_per_partition(spark, len(STATUSES)):
+        rows.write.partitionBy("load_status").parquet(output_path)
     return LoadedTable(output_path, table)
 
 
