@@ -32,7 +32,7 @@ spark.stop()
 """
 
 
-@pytest.mark.parametrize("loader", ["load_table"])
+@pytest.mark.parametrize("loader", ["load_table", "run_incremental_load"])
 def test_rows_are_not_sorted_by_status(spark, tmp_path, loader):
     (tmp_path / "events").mkdir()
     (tmp_path / "raw/job_events").mkdir(parents=True)

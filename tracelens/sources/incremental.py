@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tracelens.sources.csv_shards import ODD_LINE, classify, csv_options, line_schema
+from tracelens.session import open_file_per_partition
+from tracelens.sources.csv_shards import ODD_LINE, STATUSES, classify, csv_options, line_schema
 
 
 # Spark skips files that are older than this beside the newest one seen; copies may keep any file time.
@@ -56,8 +57,10 @@ def start_incremental_load(spark: SparkSession, source_glob: str, table: str, ou
 def run_incremental_load(spark: SparkSession, source_glob: str, table: str, output_path: str,
                          checkpoint_path: str, max_files_per_trigger: int | None = None) -> None:
     """Load every shard available now and wait until the batches are committed."""
-    query = start_incremental_load(spark, source_glob, table, output_path, checkpoint_path,
-                                   max_files_per_trigger, available_now=True)
-    query.awaitTermination()
+    # The file sink reads the setting from this session at every batch.
+    with open_file_per_partition(spark, len(STATUSES)):
+        query = start_incremental_load(spark, source_glob, table, output_path, checkpoint_path,
+                                       max_files_per_trigger, available_now=True)
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
