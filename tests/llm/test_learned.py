@@ -175,6 +175,19 @@ def test_toxicity(spark, odd_docs, no_docs):
     assert toxicity.train_toxicity(no_docs, table.select("doc_id", "toxic"), F.lit(True)) is None
 
 
+def test_toxicity_sends_only_texts_to_python(spark, odd_docs):
+    """Other columns would take memory in both the executor and its Python workers. Filters don't score again."""
+    scored = toxicity.score_toxicity(odd_docs, None).filter("toxicity < 0.5 and toxicity >= 0")
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan and plan.count("ArrowEvalPython") == 1
+    assert sorted(map(str, scored.drop("toxicity").collect())) == sorted(map(str, odd_docs.collect()))
+
+
+def test_toxicity_sums_vectors_of_all_tasks(spark):
+    vectors = spark.range(40).repartition(11).select(F.when(F.col("id") < 30, F.lit(b"\x01\x00\x02\x00")).otherwise(F.lit(b"\x00\x00\x01\x00")).alias("v"))
+    assert toxicity._summed(vectors, np.int16).tolist() == [30, 70]
+
+
 def test_weak_labels(spark, odd_docs, no_docs):
     random, rows = np.random.default_rng(4), []
     for i in range(300):

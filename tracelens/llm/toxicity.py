@@ -25,6 +25,7 @@ BUCKETS = 1 << 16
 STEMS = (4, 5, 6, 7)  # bytes
 SIZE, FILTERS, WIDTHS = 12, 8, (1, 2, 3)
 TRAINING_DOCUMENTS = 6_000  # that one task fits to, on average
+SUMMING_TASKS = 8
 STEPS = 1024  # of thresholds, in one unit of the logit
 EPOCHS, BATCH, RATE = 3, 64, 0.1
 
@@ -161,8 +162,24 @@ class ToxicityModel:
 
 
 def _summed(parts: DataFrame, dtype: type) -> np.ndarray:
-    """Sum of the vectors that the tasks return, most of it done by other tasks."""
-    return parts.rdd.map(lambda row: np.frombuffer(row[0], dtype)).treeReduce(np.add, depth=3)
+    """Sum of the vectors in a table's only column.
+
+    Tasks of their own add them up, so that no executor runs two Python workers for one task.
+    """
+    name = parts.columns[0]
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for value in batch.column(0):
+                vector = np.frombuffer(value.as_buffer(), dtype)
+                total = vector.copy() if total is None else np.add(total, vector, out=total)
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({name: [total.tobytes()]})
+
+    for tasks in (SUMMING_TASKS, 1):
+        parts = parts.repartition(tasks).mapInArrow(add, parts.schema)
+    return np.frombuffer(parts.first()[0], dtype)
 
 
 def _count_words(docs: DataFrame, languages: list[str]) -> np.ndarray:
@@ -253,20 +270,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "te
     """Add ``toxicity`` to every row, from 0 to 1; 0.5 is the threshold of the text's language.
 
     It replaces a column of that name. Null and empty texts have the score of a text without any sign of
-    toxicity, and without a model all texts score 0.
+    toxicity, and without a model all texts score 0. Only the texts go to Python, and only scores come back.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    own = [field for field in docs.schema if field.name != "toxicity"]
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
-        for batch in batches:
-            scores = np.zeros(batch.num_rows)
-            for row, data, offsets in blocks(batch.column(0)) if known is not None else ():
+        for texts in batches:
+            scores = np.zeros(len(texts))
+            for row, data, offsets in blocks(texts) if known is not None else ():
                 logit, tongue = known.logits(data, offsets)
                 scores[row : row + len(logit)] = 1 / (1 + np.exp(-np.clip(logit - known.cut[tongue], -500, 500)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores)], [*batch.schema.names[1:], "toxicity"])
+            yield pa.array(scores)
 
-    row = docs.select(F.col(f"`{text}`").alias("body"), *[F.col(f"`{field.name}`").alias(f"c{i}") for i, field in enumerate(own)])
-    schema = ", ".join([*(f"c{i} {field.dataType.simpleString()}" for i, field in enumerate(own)), "toxicity double"])
-    return row.mapInArrow(score, schema).select(*[F.col(f"c{i}").alias(field.name) for i, field in enumerate(own)], "toxicity")
+    # Otherwise Spark would score once more for every filter on the result.
+    toxicity = F.arrow_udf(score, "double").asNondeterministic()
+    own = [F.col(f"`{name}`") for name in docs.columns if name != "toxicity"]
+    return docs.select(*own, toxicity(F.col(f"`{text}`")).alias("toxicity"))
